@@ -46,28 +46,40 @@ def labelled_value(files: DataFrame, label: str, value_name: str) -> DataFrame:
     )
 
 
-def latest_product_facts(files: DataFrame) -> DataFrame:
-    """The newest issue of each declared product file name.
+def timed_facts(files: DataFrame) -> DataFrame:
+    """Facts of files with a declared name, with the times that order re-issues.
 
-    Newest is the latest header time stamp (NULL earliest), then the later
-    modification time, then the greater path.  Files without a name clause
-    take no part.
+    ``file_time`` is the header's time stamp read as UTC (NULL when absent or
+    unreadable); ``modified_at`` the file's modification time.
     """
     content = F.col("content")
-    facts = files.select(
+    return files.select(
         "path",
         "modified_at",
         iso_utc(p21.declared_time_stamp(content)).alias("file_time"),
         *_fact_columns(content),
-    )
+    ).where(F.col("p21_file_name") != F.lit(""))
+
+
+def newest_per_name(timed: DataFrame) -> DataFrame:
+    """The newest issue per declared name among :func:`timed_facts` rows.
+
+    Newest is the latest header time stamp (NULL earliest), then the later
+    modification time, then the greater path.
+    """
     w = Window.partitionBy("p21_file_name").orderBy(
         F.col("file_time").desc_nulls_last(), F.col("modified_at").desc_nulls_last(), F.col("path").desc()
     )
-    return (
-        facts.where(F.col("p21_file_name") != F.lit(""))
-        .withColumn("_rank", F.row_number().over(w))
-        .where("_rank = 1")
-        .select("p21_file_name", "path", "file_time", "picture_names", "body_diameter", "body_length")
+    return timed.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+
+
+def latest_product_facts(files: DataFrame) -> DataFrame:
+    """The newest issue of each declared product file name.
+
+    Files without a name clause take no part.
+    """
+    return newest_per_name(timed_facts(files)).select(
+        "p21_file_name", "path", "file_time", "picture_names", "body_diameter", "body_length"
     )
 
 

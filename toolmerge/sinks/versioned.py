@@ -1,0 +1,71 @@
+"""A table kept as numbered, immutable Parquet versions with a commit log.
+
+Merging into Parquet means rewriting: each applied step writes a complete new
+version folder ``v=<n>`` and then appends ``n`` to the ``_commits`` log.  A
+version counts only once it is in the log, so a step stopped half-way is
+simply redone: readers and the next step ignore the unfinished folder, and
+redoing step ``n`` overwrites it.  Steps are numbered by the caller (a
+streaming batch id, a delivery sequence number), which makes reruns
+idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("note", T.StringType())])
+
+
+class VersionedTable:
+    """Numbered full versions of one table below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def committed(self) -> list[int]:
+        """Committed version numbers, ascending (a small list)."""
+        log = self._log()
+        if log is None:
+            return []
+        return sorted({r.version for r in log.select("version").distinct().collect()})
+
+    def notes(self) -> DataFrame:
+        """``(version, note)`` of every commit."""
+        log = self._log()
+        return log if log is not None else self.spark.createDataFrame([], _LOG_SCHEMA)
+
+    def latest(self, before: int | None = None) -> int | None:
+        """The newest committed version, optionally strictly below ``before``."""
+        versions = [v for v in self.committed() if before is None or v < before]
+        return versions[-1] if versions else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """One committed version (the newest by default); empty before the first."""
+        version = self.latest() if version is None else version
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+
+    def commit(self, df: DataFrame, version: int, note: str = "") -> None:
+        """Write ``df`` as ``version`` and then record the version as committed."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(version))
+        entry = self.spark.createDataFrame([(int(version), note)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+    def is_committed(self, version: int) -> bool:
+        log = self._log()
+        return log is not None and not log.where(F.col("version") == F.lit(int(version))).isEmpty()
