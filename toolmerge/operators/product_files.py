@@ -15,8 +15,15 @@ from toolmerge.functions.timestamps import iso_utc
 BODY_DIAMETER = "body diameter"
 BODY_LENGTH = "body length"
 
-#: Arguments of ``NUMERICAL_VALUE ('label', x, #unit, 'value')``.
-NUMERICAL_ARGS = r"(?s)^\s*'((?:[^']|'')*)'\s*,\s*([^,]*?)\s*,\s*([^,]*?)\s*,.*'((?:[^']|'')*)'\s*$"
+#: A statement's entity number.
+ENTITY = r"^#([0-9]+)"
+
+#: Statements of the two entity types the property extraction reads.
+NUMERICAL_STATEMENT = r"^#[0-9]+\s*=\s*NUMERICAL_VALUE\s*\("
+UNIT_STATEMENT = r"^#[0-9]+\s*=\s*UNIT\s*\("
+
+#: The third argument of ``NUMERICAL_VALUE ('label', x, #unit, 'value')``.
+UNIT_REFERENCE = r"^#[0-9]+\s*=\s*NUMERICAL_VALUE\s*\(\s*'(?:[^']|'')*'\s*,\s*[^,]*?\s*,\s*([^,]*?)\s*,"
 
 
 def _fact_columns(content):
@@ -91,33 +98,38 @@ def numeric_properties(files: DataFrame, strict: bool = False) -> DataFrame:
     ``value`` reads the quoted value in any decimal notation, or by the strict
     digits-and-dots rule when ``strict`` is set.
     """
-    stmts = p21.parsed_statements(F.col("content"))
+    stmts = p21.statements(F.col("content"))
     per_file = files.select("path", stmts.alias("stmts")).select(
         "path",
         F.transform(
-            F.filter("stmts", lambda s: s.getField("kind") == F.lit("UNIT")),
+            F.filter("stmts", lambda s: F.regexp_like(s, F.lit(UNIT_STATEMENT))),
             lambda s: F.struct(
-                s.getField("entity").alias("entity"),
-                p21.first_quoted(s.getField("args")).alias("unit"),
+                F.regexp_extract(s, ENTITY, 1).cast("bigint").alias("entity"),
+                p21.first_quoted(s).alias("unit"),
             ),
         ).alias("units"),
-        F.filter("stmts", lambda s: s.getField("kind") == F.lit("NUMERICAL_VALUE")).alias("values"),
+        F.filter("stmts", lambda s: F.regexp_like(s, F.lit(NUMERICAL_STATEMENT))).alias("values"),
+    )
+    exploded = per_file.select("path", "units", F.explode("values").alias("s")).select(
+        "path",
+        "units",
+        F.regexp_extract("s", ENTITY, 1).cast("bigint").alias("entity"),
+        F.regexp_extract_all("s", F.lit(p21.QUOTED), 1).alias("quoted"),
+        F.regexp_extract("s", UNIT_REFERENCE, 1).alias("unit_ref"),
+    )
+    unit_id = F.when(
+        F.regexp_like("unit_ref", F.lit(r"^#[0-9]+$")), F.substring("unit_ref", 2, 1 << 30).cast("bigint")
     )
-    exploded = per_file.select("path", "units", F.explode("values").alias("s"))
-    args = F.col("s.args")
-    unit_ref = F.regexp_extract(args, NUMERICAL_ARGS, 3)
-    unit_id = F.when(F.regexp_like(unit_ref, F.lit(r"^#[0-9]+$")), F.substring(unit_ref, 2, 1 << 30).cast("bigint"))
-    value_text = p21.last_quoted(F.col("s.text"))
     unit = F.get(F.filter("units", lambda u: u.getField("entity") == unit_id), 0).getField("unit")
     reader = p21.plain_number if strict else p21.any_number
     out = exploded.select(
         "path",
-        F.col("s.entity").alias("entity"),
-        p21.first_quoted(F.col("s.text")).alias("label"),
+        "entity",
+        F.get("quoted", 0).alias("label"),
         unit.alias("unit"),
-        value_text.alias("value_text"),
-    ).withColumn("value", reader(F.col("value_text")))
-    return out
+        F.get("quoted", F.size("quoted") - 1).alias("value_text"),
+    )
+    return out.withColumn("value", reader(F.col("value_text")))
 
 
 def stepped_tools(files: DataFrame) -> DataFrame:
