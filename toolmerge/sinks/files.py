@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 CSV_OPTIONS = {
     "header": "false",
     "nullValue": "\\N",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "quoteAll": "false",
