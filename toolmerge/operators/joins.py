@@ -6,12 +6,13 @@
 * pictures: equality between each named picture and a picture's file name.
   Many files share one picture; adaptive execution splits such hot keys.
 * type pictures: "label contains type" is answered by an equi-join of the
-  type with every substring of each label, so no nested-loop join is needed.
+  type with every substring of each label (labels are short file names of a
+  small picture folder), so no nested-loop join is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolmerge.functions.names import image_base_name, image_label, texts_in_language
@@ -52,26 +53,46 @@ def attach_classes(items: DataFrame, classes: DataFrame, language: str = "eng")
 
 
 def attach_product_files(items: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each item with every file declaring its file name (one NULL row if none)."""
-    named = facts.where(F.col("p21_file_name") != F.lit(""))
-    return items.join(named, "p21_file_name", "left")
+    """Each item with every file declaring its file name (one NULL row if none).
 
-
-def picture_matches(facts: DataFrame, pictures: DataFrame) -> DataFrame:
-    """``(path, image_name, image)`` for every decodable picture a file names."""
-    refs = facts.select("path", F.explode(F.array_distinct("picture_names")).alias("image_name"))
-    pics = decodable(pictures).select(image_base_name(F.col("origin")).alias("image_name"), image_struct().alias("image"))
-    return refs.join(pics, "image_name")
+    A file without a name clause declares ``""``, which matches nothing: its
+    join key is NULL rather than filtered, so the name is not extracted twice.
+    """
+    keyed = facts.withColumn("_file_key", F.nullif(F.col("p21_file_name"), F.lit(""))).drop("p21_file_name")
+    joined = items.join(keyed, items["p21_file_name"] == keyed["_file_key"], "left")
+    return joined.drop("_file_key")
 
 
-def attach_pictures(facts: DataFrame, pictures: DataFrame) -> DataFrame:
+def attach_pictures(facts: DataFrame, pictures: DataFrame, cluster_by: str | None = None) -> DataFrame:
     """Each file with every decodable picture it names (one NULL row if none).
 
-    Matches come from an inner join and are attached by ``path``, so files
-    whose names match nothing keep exactly one row.
+    Each file's names are exploded (keeping files without names), left-joined
+    with the pictures by exact name, and a window over the file's few rows
+    keeps the matches, or a single empty row when nothing matched.  The files
+    are read once; a picture shared by many files is a skewed join key that
+    adaptive execution splits.
+
+    ``cluster_by`` names a column to partition the result by (for instance the
+    key of a following join), so that the per-file window and that join share
+    one shuffle instead of two.
     """
-    matches = picture_matches(facts, pictures)
-    return facts.join(matches, "path", "left")
+    pics = decodable(pictures).select(
+        image_base_name(F.col("origin")).alias("_name"), image_struct().alias("image")
+    )
+    exploded = facts.select(*facts.columns, F.explode_outer(F.array_distinct("picture_names")).alias("_ref"))
+    joined = exploded.join(pics, exploded["_ref"] == pics["_name"], "left")
+    keys = [cluster_by, "path"] if cluster_by else ["path"]
+    if cluster_by:
+        joined = joined.repartition(cluster_by)
+    ordered = Window.partitionBy(*keys).orderBy(F.col("_ref").asc_nulls_first())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    matched = F.col("image").isNotNull()
+    kept = (
+        joined.withColumn("_any", F.max(matched.cast("int")).over(whole))
+        .withColumn("_n", F.row_number().over(ordered))
+        .where(matched | ((F.col("_any") == 0) & (F.col("_n") == 1)))
+    )
+    return kept.select(*facts.columns, "image", F.col("_name").alias("image_name"))
 
 
 def substrings(text: Column) -> Column:
@@ -88,20 +109,26 @@ def substrings(text: Column) -> Column:
     )
 
 
-def type_picture_matches(tool_types: DataFrame, images: DataFrame) -> DataFrame:
-    """``(tool_type, image_label, image)`` where the picture's label contains the type.
+def label_fragments(images: DataFrame) -> DataFrame:
+    """``(fragment, image_label, origin)``: every substring of every decodable label.
 
-    ``tool_types`` holds a ``tool_type`` column; it is reduced to its distinct
-    values before matching.  An empty type matches every picture, NULL none.
+    Built from the picture folder alone (a set of short names), without pixels.
     """
     labels = decodable(images).select(
-        image_label(image_base_name(F.col("origin"))).alias("image_label"), image_struct().alias("image")
+        image_label(image_base_name(F.col("origin"))).alias("image_label"), F.col("origin").alias("_origin")
     )
-    fragments = labels.select("image_label", "image", F.explode(substrings(F.col("image_label"))).alias("tool_type"))
-    types = tool_types.select("tool_type").where(F.col("tool_type").isNotNull()).distinct()
-    return types.join(fragments, "tool_type")
+    return labels.select(F.explode(substrings(F.col("image_label"))).alias("_fragment"), "image_label", "_origin")
 
 
 def attach_type_pictures(entries: DataFrame, images: DataFrame) -> DataFrame:
-    """Each library entry with every picture whose label contains its type."""
-    return entries.join(type_picture_matches(entries, images), "tool_type", "left")
+    """Each library entry with every picture whose label contains its ``tool_type``.
+
+    "Label contains type" is the equi-join ``tool_type = fragment`` against
+    the labels' substrings; a NULL type matches nothing and ``""`` matches
+    every label.  Pixels are attached afterwards by the picture's origin.
+    """
+    fragments = label_fragments(images)
+    matched = entries.join(fragments, entries["tool_type"] == fragments["_fragment"], "left").drop("_fragment")
+    pixels = decodable(images).select(F.col("origin").alias("_px_origin"), image_struct().alias("image"))
+    with_pixels = matched.join(pixels, matched["_origin"] == pixels["_px_origin"], "left")
+    return with_pixels.drop("_origin", "_px_origin")

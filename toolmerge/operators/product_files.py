@@ -26,13 +26,40 @@ UNIT_STATEMENT = r"^#[0-9]+\s*=\s*UNIT\s*\("
 UNIT_REFERENCE = r"^#[0-9]+\s*=\s*NUMERICAL_VALUE\s*\(\s*'(?:[^']|'')*'\s*,\s*[^,]*?\s*,\s*([^,]*?)\s*,"
 
 
-def _fact_columns(content):
-    return [
+def _with_facts(files: DataFrame, *keep: str) -> DataFrame:
+    """Facts of each file, every expensive value computed once.
+
+    The statement list is extracted once and reused for both sizes; each
+    step is its own projection, so the optimizer does not inline and repeat
+    the regular expressions.
+    """
+    content = F.col("content")
+    staged = files.select(
+        *keep,
         p21.declared_file_name(content).alias("p21_file_name"),
         p21.picture_names(content).alias("picture_names"),
-        p21.plain_number(p21.labelled_value_text(content, BODY_DIAMETER)).alias("body_diameter"),
-        p21.plain_number(p21.labelled_value_text(content, BODY_LENGTH)).alias("body_length"),
-    ]
+        p21.statements(content).alias("_stmts"),
+    )
+    staged = staged.select(
+        *keep, "p21_file_name", "picture_names",
+        F.get(F.filter("_stmts", lambda s: F.instr(s, BODY_DIAMETER) > 0), 0).alias("_d"),
+        F.get(F.filter("_stmts", lambda s: F.instr(s, BODY_LENGTH) > 0), 0).alias("_l"),
+    )
+    staged = staged.select(
+        *keep, "p21_file_name", "picture_names",
+        F.regexp_extract_all("_d", F.lit(p21.QUOTED), 1).alias("_dq"),
+        F.regexp_extract_all("_l", F.lit(p21.QUOTED), 1).alias("_lq"),
+    )
+    staged = staged.select(
+        *keep, "p21_file_name", "picture_names",
+        F.get("_dq", F.size("_dq") - 1).alias("_dt"),
+        F.get("_lq", F.size("_lq") - 1).alias("_lt"),
+    )
+    return staged.select(
+        *keep, "p21_file_name", "picture_names",
+        p21.plain_number(F.col("_dt")).alias("body_diameter"),
+        p21.plain_number(F.col("_lt")).alias("body_length"),
+    )
 
 
 def product_facts(files: DataFrame) -> DataFrame:
@@ -42,7 +69,7 @@ def product_facts(files: DataFrame) -> DataFrame:
     (stepped tools list several; the first in the file wins) and follow the
     strict digits-and-dots rule.
     """
-    return files.select("path", *_fact_columns(F.col("content")))
+    return _with_facts(files, "path")
 
 
 def labelled_value(files: DataFrame, label: str, value_name: str) -> DataFrame:
@@ -59,13 +86,12 @@ def timed_facts(files: DataFrame) -> DataFrame:
     ``file_time`` is the header's time stamp read as UTC (NULL when absent or
     unreadable); ``modified_at`` the file's modification time.
     """
-    content = F.col("content")
-    return files.select(
-        "path",
-        "modified_at",
-        iso_utc(p21.declared_time_stamp(content)).alias("file_time"),
-        *_fact_columns(content),
-    ).where(F.col("p21_file_name") != F.lit(""))
+    stamped = files.select(
+        "path", "modified_at", "content",
+        iso_utc(p21.declared_time_stamp(F.col("content"))).alias("file_time"),
+    )
+    facts = _with_facts(stamped, "path", "modified_at", "file_time")
+    return facts.where(F.col("p21_file_name") != F.lit(""))
 
 
 def newest_per_name(timed: DataFrame) -> DataFrame:

@@ -38,10 +38,13 @@ def package_feed(
     """Vendor A's assembled feed, one row per item x file x picture (or none)."""
     facts = product_facts(files) if facts is None else facts
     with_class = joins.attach_classes(complete_items(items), classes)
-    with_pictures = joins.attach_pictures(facts, pictures).select(
+    # Files without a name clause declare "" and match no item, so they are
+    # dropped up front; the rest are clustered by name for the item join.
+    named = facts.where(F.col("p21_file_name") != F.lit(""))
+    with_pictures = joins.attach_pictures(named, pictures, cluster_by="p21_file_name").select(
         "path", "p21_file_name", "body_diameter", "body_length", "image", "image_name"
     )
-    return joins.attach_product_files(with_class, with_pictures).select(*PACKAGE_FEED_COLUMNS)
+    return with_class.join(with_pictures, "p21_file_name", "left").select(*PACKAGE_FEED_COLUMNS)
 
 
 def library_feed(documents: DataFrame, images: DataFrame, entries: DataFrame | None = None) -> DataFrame:
