@@ -67,6 +67,16 @@ def test_p21_facts_first_statement_wins(spark):
     assert row.body_length == 8.0  # the chamfer length comes first and contains "body length"
 
 
+def test_p21_exact_labels_and_numbers(spark):
+    text = ("DATA;\n#1 = NUMERICAL_VALUE ('chamfer body length', $, $, '8');\n"
+            "#2 = NUMERICAL_VALUE ('body diameter', $, $, '-2');\n#3 = NUMERICAL_VALUE ('body diameter', $, $, '9');\n")
+    files = spark.createDataFrame([("/e.p21", text, dt.datetime(2024, 1, 1))], schemas.PRODUCT_FILES)
+    loose = product_facts(files).first()
+    exact = product_facts(files, exact=True).first()
+    assert (loose.body_diameter, loose.body_length) == (None, 8.0)
+    assert (exact.body_diameter, exact.body_length) == (-2.0, None)
+
+
 def test_p21_positional_header_and_crlf(spark):
     text = "HEADER;\r\nFILE_NAME ('9.p21', 'x');\r\nDATA;\r\n#1 = NUMERICAL_VALUE ('body diameter', $, $, '5.');\r\n"
     files = spark.createDataFrame([("/b.p21", text, dt.datetime(2024, 1, 1))], schemas.PRODUCT_FILES)
@@ -152,6 +162,8 @@ def test_type_pictures_fan_out_and_empty_type_matches_all(spark):
     entries = spark.createDataFrame([(0, "drill"), (1, "reamer"), (2, ""), (3, None)], "position int, tool_type string")
     got = joins.attach_type_pictures(entries, images).groupBy("position").agg(F.count("image_label").alias("n"), F.count(F.lit(1)).alias("rows"))
     assert {(r.position, r.n, r.rows) for r in got.collect()} == {(0, 2, 2), (1, 0, 1), (2, 3, 3), (3, 0, 1)}
+    best = joins.attach_type_pictures(entries, images, best_only=True).collect()
+    assert {(r.position, r.image_label) for r in best} == {(0, "drill.png"), (1, None), (2, "tap.png"), (3, None)}
 
 
 def test_product_pictures_both_one_or_none(spark):
@@ -164,6 +176,8 @@ def test_product_pictures_both_one_or_none(spark):
     )
     got = joins.attach_pictures(facts, pics).groupBy("path").agg(F.count("image_name").alias("n"), F.count(F.lit(1)).alias("rows"))
     assert {(r.path, r.n, r.rows) for r in got.collect()} == {("/a", 2, 2), ("/b", 1, 1), ("/c", 0, 1), ("/d", 0, 1)}
+    first = joins.attach_pictures(facts, pics, first_only=True).collect()
+    assert {(r.path, r.image_name) for r in first} == {("/a", "p.jpg"), ("/b", "p.jpg"), ("/c", None), ("/d", None)}
 
 
 def test_file_names_match_exactly(spark):
@@ -198,15 +212,24 @@ def test_library_documents_validity(spark):
          ("d", '{"data": []} trailing'),
          ("e", "[1, 2]"),
          ("f", '{"version": 2}'),
-         ("g", '{"a": 1}{"b": 2}')],
+         ("g", '{"a": 1}{"b": 2}'),
+         ("h", '{"data": []}]'),
+         ("i", '{"data": []}, 5'),
+         ("j", '{"data": [1]}, 5] tail'),
+         ("k", "  \n "),
+         ("l", "null"),
+         ("m", '\n {"data": [{"type": "x"}]}\n')],
         schemas.LIBRARY_DOCUMENTS,
     )
     summary = {r.doc_path: (r.parsed, r.version, r.entries) for r in library.scan_summary(docs).collect()}
     assert summary == {"a": (True, "1.3", 1), "b": (True, "1.3", 0), "c": (False, None, None), "d": (False, None, None),
-                       "e": (False, None, None), "f": (True, "2", None), "g": (False, None, None)}
+                       "e": (False, None, None), "f": (True, "2", None), "g": (False, None, None),
+                       "h": (False, None, None), "i": (False, None, None), "j": (False, None, None),
+                       "k": (False, None, None), "l": (False, None, None), "m": (True, None, 1)}
     _, bad = library.quarantine_documents(docs)
     assert {(r.doc_path, r.reason) for r in bad.collect()} == {
-        ("c", "not_json"), ("d", "not_json"), ("e", "no_data"), ("f", "no_data"), ("g", "not_json")}
+        ("c", "not_json"), ("d", "not_json"), ("e", "no_data"), ("f", "no_data"), ("g", "not_json"),
+        ("h", "not_json"), ("i", "not_json"), ("j", "not_json"), ("k", "not_json"), ("l", "no_data")}
 
 
 def test_library_entry_residual_and_checks(spark):

@@ -63,7 +63,9 @@ def attach_product_files(items: DataFrame, facts: DataFrame) -> DataFrame:
     return joined.drop("_file_key")
 
 
-def attach_pictures(facts: DataFrame, pictures: DataFrame, cluster_by: str | None = None) -> DataFrame:
+def attach_pictures(
+    facts: DataFrame, pictures: DataFrame, cluster_by: str | None = None, first_only: bool = False
+) -> DataFrame:
     """Each file with every decodable picture it names (one NULL row if none).
 
     Each file's names are exploded (keeping files without names), left-joined
@@ -74,12 +76,16 @@ def attach_pictures(facts: DataFrame, pictures: DataFrame, cluster_by: str | Non
 
     ``cluster_by`` names a column to partition the result by (for instance the
     key of a following join), so that the per-file window and that join share
-    one shuffle instead of two.
+    one shuffle instead of two.  ``first_only`` attaches only the first named
+    picture (the product picture), not the family drawing after it.
     """
     pics = decodable(pictures).select(
         image_base_name(F.col("origin")).alias("_name"), image_struct().alias("image")
     )
-    exploded = facts.select(*facts.columns, F.explode_outer(F.array_distinct("picture_names")).alias("_ref"))
+    names = F.array_distinct("picture_names")
+    if first_only:
+        names = F.slice(names, 1, 1)
+    exploded = facts.select(*facts.columns, F.explode_outer(names).alias("_ref"))
     joined = exploded.join(pics, exploded["_ref"] == pics["_name"], "left")
     keys = [cluster_by, "path"] if cluster_by else ["path"]
     if cluster_by:
@@ -120,14 +126,19 @@ def label_fragments(images: DataFrame) -> DataFrame:
     return labels.select(F.explode(substrings(F.col("image_label"))).alias("_fragment"), "image_label", "_origin")
 
 
-def attach_type_pictures(entries: DataFrame, images: DataFrame) -> DataFrame:
+def attach_type_pictures(entries: DataFrame, images: DataFrame, best_only: bool = False) -> DataFrame:
     """Each library entry with every picture whose label contains its ``tool_type``.
 
     "Label contains type" is the equi-join ``tool_type = fragment`` against
     the labels' substrings; a NULL type matches nothing and ``""`` matches
     every label.  Pixels are attached afterwards by the picture's origin.
+    ``best_only`` keeps, per type, only the shortest matching label (ties by
+    text), so an entry gets at most one picture.
     """
     fragments = label_fragments(images)
+    if best_only:
+        w = Window.partitionBy("_fragment").orderBy(F.length("image_label"), F.col("image_label"), F.col("_origin"))
+        fragments = fragments.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
     matched = entries.join(fragments, entries["tool_type"] == fragments["_fragment"], "left").drop("_fragment")
     pixels = decodable(images).select(F.col("origin").alias("_px_origin"), image_struct().alias("image"))
     with_pixels = matched.join(pixels, matched["_origin"] == pixels["_px_origin"], "left")

@@ -32,16 +32,14 @@ def is_single_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one complete, valid JSON value.
 
     JSON readers stop after the first value, so the text is wrapped as
-    ``[text, marker]``: the wrapper is an array of two elements whose second
-    is the marker only when nothing follows the first value.  The marker is a
-    hash of the text, so the text cannot forge it.
+    ``[text, marker]`` and the wrapper's second element is read: it is the
+    marker only when the text is one valid value with nothing after it (any
+    syntax error, extra value or early closing bracket hides or replaces it).
+    The marker is a hash of the text, so the text cannot forge it.
     """
     marker = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]"))
-    return F.coalesce(
-        (F.json_array_length(wrapped) == 2) & (F.get_json_object(wrapped, "$[1]") == marker),
-        F.lit(False),
-    )
+    return F.coalesce(F.get_json_object(wrapped, "$[1]") == marker, F.lit(False))
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:

@@ -26,7 +26,14 @@ UNIT_STATEMENT = r"^#[0-9]+\s*=\s*UNIT\s*\("
 UNIT_REFERENCE = r"^#[0-9]+\s*=\s*NUMERICAL_VALUE\s*\(\s*'(?:[^']|'')*'\s*,\s*[^,]*?\s*,\s*([^,]*?)\s*,"
 
 
-def _with_facts(files: DataFrame, *keep: str) -> DataFrame:
+def _mentions(label: str, exact: bool):
+    """Statement test: contains ``label`` anywhere, or (exact) has it as its first quoted field."""
+    if exact:
+        return lambda s: p21.first_quoted(s) == F.lit(label)
+    return lambda s: F.instr(s, label) > 0
+
+
+def _with_facts(files: DataFrame, *keep: str, exact: bool = False) -> DataFrame:
     """Facts of each file, every expensive value computed once.
 
     The statement list is extracted once and reused for both sizes; each
@@ -34,6 +41,7 @@ def _with_facts(files: DataFrame, *keep: str) -> DataFrame:
     the regular expressions.
     """
     content = F.col("content")
+    read_number = p21.any_number if exact else p21.plain_number
     staged = files.select(
         *keep,
         p21.declared_file_name(content).alias("p21_file_name"),
@@ -42,8 +50,8 @@ def _with_facts(files: DataFrame, *keep: str) -> DataFrame:
     )
     staged = staged.select(
         *keep, "p21_file_name", "picture_names",
-        F.get(F.filter("_stmts", lambda s: F.instr(s, BODY_DIAMETER) > 0), 0).alias("_d"),
-        F.get(F.filter("_stmts", lambda s: F.instr(s, BODY_LENGTH) > 0), 0).alias("_l"),
+        F.get(F.filter("_stmts", _mentions(BODY_DIAMETER, exact)), 0).alias("_d"),
+        F.get(F.filter("_stmts", _mentions(BODY_LENGTH, exact)), 0).alias("_l"),
     )
     staged = staged.select(
         *keep, "p21_file_name", "picture_names",
@@ -57,19 +65,21 @@ def _with_facts(files: DataFrame, *keep: str) -> DataFrame:
     )
     return staged.select(
         *keep, "p21_file_name", "picture_names",
-        p21.plain_number(F.col("_dt")).alias("body_diameter"),
-        p21.plain_number(F.col("_lt")).alias("body_length"),
+        read_number(F.col("_dt")).alias("body_diameter"),
+        read_number(F.col("_lt")).alias("body_length"),
     )
 
 
-def product_facts(files: DataFrame) -> DataFrame:
+def product_facts(files: DataFrame, exact: bool = False) -> DataFrame:
     """One row per file: declared name, picture names, body diameter and length.
 
     The diameter and length come from the first statement mentioning them
     (stepped tools list several; the first in the file wins) and follow the
-    strict digits-and-dots rule.
+    strict digits-and-dots rule.  With ``exact`` the label must be the
+    statement's whole first quoted field (so ``chamfer body length`` is not a
+    body length) and values may carry a sign or an exponent.
     """
-    return _with_facts(files, "path")
+    return _with_facts(files, "path", exact=exact)
 
 
 def labelled_value(files: DataFrame, label: str, value_name: str) -> DataFrame:

@@ -218,27 +218,34 @@ def catalog_freshness_by_producer(tools: DataFrame, cutoff: dt.datetime | None =
 def tool_row_fanout(tools: DataFrame) -> DataFrame:
     """Products occupying several rows, with pictures, dates and exact copies counted.
 
-    Rows are compared whole, with picture bytes compared through a SHA-256
-    digest so the distinct count does not shuffle pixel data.
+    Two combined aggregates instead of several distinct counts: rows are first
+    counted per (product, whole-row digest), then per product.  The digest
+    is a SHA-256 over the row's JSON with the picture bytes replaced by their
+    own digest, so no pixel data is shuffled.  A product's distinct rows are
+    few (files x pictures), so the small sets of picture names and dates
+    collected per product stay small.
     """
     image = F.col("image")
-    row_key = F.struct(
+    row = F.struct(
         *[F.col(c) for c in TOOLS_COLUMNS if c != "image"],
         image.dropFields("data").alias("image_meta"),
         F.sha2(image.getField("data"), 256).alias("image_digest"),
     )
-    stats = (
+    per_row = (
         tools.where(F.col("product_id").isNotNull())
-        .groupBy("producer", "product_id")
+        .select("producer", "product_id", "image_name", "modified_date", F.sha2(F.to_json(row), 256).alias("_digest"))
+        .groupBy("producer", "product_id", "_digest", "image_name", "modified_date")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    return (
+        per_row.groupBy("producer", "product_id")
         .agg(
-            F.count(F.lit(1)).alias("tools"),
-            F.count_distinct("image_name").alias("images"),
-            F.count_distinct("modified_date").alias("versions"),
-            F.count_distinct(row_key).alias("_distinct"),
+            F.sum("_rows").alias("tools"),
+            F.size(F.collect_set("image_name")).cast("bigint").alias("images"),
+            F.size(F.collect_set("modified_date")).cast("bigint").alias("versions"),
+            F.count(F.lit(1)).alias("_distinct"),
         )
         .where(F.col("tools") >= 2)
-    )
-    return stats.select(
-        "producer", "product_id", "tools", "images", "versions",
-        (F.col("tools") - F.col("_distinct")).alias("identical_rows"),
+        .select("producer", "product_id", F.col("tools").cast("bigint"), "images", "versions",
+                (F.col("tools") - F.col("_distinct")).cast("bigint").alias("identical_rows"))
     )
