@@ -54,6 +54,7 @@ CASES = {
     "conform_library_feed": (jobs.conform_library_feed, R.LIBRARY_TOOLS),
     "union_catalogs": (jobs.union_catalogs, R.TOOLS),
     "dangling_references": (jobs.dangling_references, R.DANGLING_REFERENCES),
+    "unused_pictures": (jobs.unused_pictures, R.UNUSED_PICTURES),
     "diameter_range_by_description": (jobs.diameter_range_by_description, R.DIAMETER_RANGE),
     "diameter_avg_by_description": (jobs.diameter_avg_by_description, R.DIAMETER_AVERAGE),
     "diameter_range_by_description_mm": (jobs.diameter_range_by_description_mm, R.DIAMETER_RANGE_MM),

@@ -400,6 +400,11 @@ def dangling_references(spark: SparkSession, root: str) -> DataFrame:
     return quality.dangling_references(i.assortment_items, i.gtc_classes, i.product_files, i.product_pictures)
 
 
+def unused_pictures(spark: SparkSession, root: str) -> DataFrame:
+    """Decodable vendor A pictures that no product file names."""
+    return quality.unused_pictures(_t(spark, root, "product_files"), _t(spark, root, "product_pictures"))
+
+
 def equivalent_tools_across_vendors(spark: SparkSession, root: str, top: int = 3) -> DataFrame:
     """Vendor A generic classes that best correspond to each vendor B tool type."""
     i = read_inputs(spark, root)

@@ -549,6 +549,13 @@ refs AS (
 SELECT kind, ref, count(*) AS rows FROM refs GROUP BY kind, ref
 """
 
+#: Decodable pictures no product file names.
+UNUSED_PICTURES = f"""
+SELECT origin, image_name, CAST(octet_length(data) AS BIGINT) AS bytes
+FROM ({PICTURE_NAMES.format(table='product_pictures')})
+WHERE image_name NOT IN (SELECT unnest(picture_names) FROM ({PRODUCT_FACTS}))
+"""
+
 # --- reports over tools -------------------------------------------------------------
 
 _MM = "CASE WHEN unit_system = 'inches' THEN body_diameter * 25.4 ELSE body_diameter END"
