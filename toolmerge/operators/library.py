@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from toolmerge.functions import library as lib
 from toolmerge.schemas import LIBRARY_MAPPED_FIELDS
+from toolmerge.session import spread
 
 #: What a document is read as: the version as text, the entries open-ended.
 DOCUMENT_SCHEMA = "version string, data array<map<string, variant>>"
@@ -48,7 +49,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     valid = is_single_json_value(text)
     is_object = valid & F.regexp_like(text, F.lit(r"^[\s]*\{"))
     parsed = F.from_json(text, DOCUMENT_SCHEMA)
-    return docs.select(
+    return spread(docs, "doc_path").select(
         "doc_path",
         "doc_text",
         valid.alias("valid_json"),
