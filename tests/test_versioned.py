@@ -1,0 +1,51 @@
+"""The versioned, bucketed Parquet table behind merges."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import functions as F
+
+from toolmerge.session import checkpoint_root
+from toolmerge.sinks.versioned import VersionedTable, buckets_for_rows
+
+SCHEMA = "k string, v long"
+
+
+def rows(table: VersionedTable, version=None):
+    return sorted(tuple(r) for r in table.read(version).collect())
+
+
+def test_touched_buckets_are_rewritten_and_others_kept(spark):
+    root = f"{checkpoint_root(spark)}/test-versioned-{uuid.uuid4().hex}"
+    t = VersionedTable(spark, root, spark.createDataFrame([], SCHEMA).schema, key=["k"], buckets=4)
+    base = spark.createDataFrame([(f"k{i}", i) for i in range(20)], SCHEMA)
+    t.commit(base, 0)
+    assert rows(t) == sorted((f"k{i}", i) for i in range(20))
+
+    change = spark.createDataFrame([("k3", 300)], SCHEMA)
+    touched = t.buckets_of(change)
+    assert len(touched) == 1
+    old = t.read(0, touched)
+    merged = old.where(F.col("k") != "k3").unionByName(change)
+    t.commit(merged, 1, touched=touched)
+    expected = sorted([(f"k{i}", i) for i in range(20) if i != 3] + [("k3", 300)])
+    assert rows(t) == expected
+    assert rows(t, 0) == sorted((f"k{i}", i) for i in range(20))
+
+    # Emptying a bucket leaves no rows from the older version behind.
+    bucket_rows = t.read(1, touched)
+    t.commit(bucket_rows.where(F.lit(False)), 2, touched=touched)
+    assert len(rows(t)) == 20 - bucket_rows.count()
+
+    # Redoing a version overwrites it; a reopened table keeps its bucket count.
+    t.commit(bucket_rows, 2, touched=touched)
+    again = VersionedTable(spark, root, t.schema, key=["k"], buckets=99)
+    assert again.buckets == 4 and rows(again) == expected and again.committed() == [0, 1, 2]
+
+
+def test_bucket_count_follows_size():
+    assert buckets_for_rows(0) == 1
+    assert buckets_for_rows(7093) == 1
+    assert buckets_for_rows(5_000_000) == 3
+    assert buckets_for_rows(10**13) == 4096

@@ -15,7 +15,8 @@ first step).  Each step:
 3. rebuilds only those products' tools rows from the newest tables and
    replaces every stored row of each affected ``(producer, product_id)``.
 
-All four tables are :class:`VersionedTable`\\ s numbered by step.  The tools
+All four tables are :class:`VersionedTable`\\ s numbered by step and bucketed
+by their key, so a step rewrites only the buckets it touches.  The tools
 table's commit log is the ledger of applied steps: a rerun skips committed
 steps, and a step stopped half-way is redone from the previous committed
 versions, so the result has no duplicate or lost rows.
@@ -35,7 +36,7 @@ from toolmerge.operators.assortment import latest_items
 from toolmerge.operators.library import explode_entries, latest_entries
 from toolmerge.operators.product_files import newest_per_name, timed_facts
 from toolmerge.plans.feeds import conform_library, conform_package, library_feed, package_feed, union_catalogs
-from toolmerge.sinks.versioned import VersionedTable
+from toolmerge.sinks.versioned import VersionedTable, buckets_for_rows
 from toolmerge.sources.landing import Inputs
 
 TIMED_FACTS = T.StructType(
@@ -52,6 +53,7 @@ TIMED_FACTS = T.StructType(
 
 ENTRIES = T.StructType(
     [
+        T.StructField("product_id", T.StringType()),
         T.StructField("doc_path", T.StringType()),
         T.StructField("position", T.IntegerType()),
         T.StructField("doc_version", T.StringType()),
@@ -70,13 +72,13 @@ class CatalogStore:
     tools: VersionedTable
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "CatalogStore":
+    def at(cls, spark: SparkSession, root: str, buckets: int = 16) -> CatalogStore:
         r = root.rstrip("/")
         return cls(
-            items=VersionedTable(spark, f"{r}/newest_items", schemas.ASSORTMENT_ITEMS),
-            facts=VersionedTable(spark, f"{r}/newest_facts", TIMED_FACTS),
-            entries=VersionedTable(spark, f"{r}/newest_entries", ENTRIES),
-            tools=VersionedTable(spark, f"{r}/tools", schemas.TOOLS),
+            items=VersionedTable(spark, f"{r}/newest_items", schemas.ASSORTMENT_ITEMS, ["product_id"], buckets),
+            facts=VersionedTable(spark, f"{r}/newest_facts", TIMED_FACTS, ["p21_file_name"], buckets),
+            entries=VersionedTable(spark, f"{r}/newest_entries", ENTRIES, ["product_id"], buckets),
+            tools=VersionedTable(spark, f"{r}/tools", schemas.TOOLS, ["producer", "product_id"], buckets),
         )
 
 
@@ -99,48 +101,78 @@ def apply_step(
     library_images: DataFrame,
     note: str = "",
 ) -> None:
-    """Merge one step's deliveries into the store and commit version ``step``."""
-    new_items = latest_items(store.items.read(store.items.latest(before=step)).unionByName(items))
+    """Merge one step's deliveries into the store and commit version ``step``.
+
+    Each stored table is rewritten only in the buckets the step touches; the
+    newest tables are read whole only where joins need them.
+    """
+    # The step's extracted inputs feed both bucket discovery and the merges.
+    items = items.persist()
+    item_buckets = store.items.buckets_of(items)
+    new_items = latest_items(
+        store.items.read(store.items.latest(before=step), item_buckets).unionByName(items)
+    )
 
-    new_timed = timed_facts(files)
-    facts = newest_per_name(store.facts.read(store.facts.latest(before=step)).unionByName(new_timed))
+    new_timed = timed_facts(files).persist()
+    fact_buckets = store.facts.buckets_of(new_timed)
+    new_facts = newest_per_name(
+        store.facts.read(store.facts.latest(before=step), fact_buckets).unionByName(new_timed)
+    )
 
-    entries = explode_entries(documents)
-    newest_entries = latest_entries(store.entries.read(store.entries.latest(before=step)).unionByName(entries))
+    entries = explode_entries(documents).withColumn("product_id", text(F.col("entry"), "product-id")).persist()
+    entry_buckets = store.entries.buckets_of(entries)
+    new_entries = latest_entries(
+        store.entries.read(store.entries.latest(before=step), entry_buckets).unionByName(entries)
+    )
+
+    # The step's commits of the newest tables come first; the tools table is
+    # rebuilt from them and its commit records the step as applied.
+    store.items.commit(new_items, step, note, touched=item_buckets)
+    store.facts.commit(new_facts, step, note, touched=fact_buckets)
+    store.entries.commit(new_entries, step, note, touched=entry_buckets)
+    all_items = store.items.read(step)
+    all_facts = store.facts.read(step)
 
     changed_names = new_timed.select("p21_file_name").distinct()
     affected_a = (
         items.select("product_id")
-        .unionByName(new_items.join(changed_names, "p21_file_name", "left_semi").select("product_id"))
+        .unionByName(all_items.join(changed_names, "p21_file_name", "left_semi").select("product_id"))
+        .where(F.col("product_id").isNotNull())
         .distinct()
     )
-    affected_b = entries.select(text(F.col("entry"), "product-id").alias("product_id")).distinct()
+    affected_b = entries.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     affected = affected_a.select(F.lit(schemas.PACKAGE_PRODUCER).alias("producer"), "product_id").unionByName(
         affected_b.select(F.lit(schemas.LIBRARY_PRODUCER).alias("producer"), "product_id")
-    ).where(F.col("product_id").isNotNull())
+    ).persist()
+    tool_buckets = store.tools.buckets_of(affected)
 
     rows_a = conform_package(
-        package_feed(new_items.join(affected_a, "product_id", "left_semi"), classes, None, pictures,
-                     facts=facts.select("path", "p21_file_name", "picture_names", "body_diameter", "body_length"))
-    )
-    entries_b = newest_entries.join(
-        affected_b.withColumnRenamed("product_id", "_pid"),
-        text(F.col("entry"), "product-id") == F.col("_pid"),
-        "left_semi",
+        package_feed(all_items.join(affected_a, "product_id", "left_semi"), classes, None, pictures,
+                     facts=all_facts.select("path", "p21_file_name", "picture_names", "body_diameter", "body_length"))
     )
+    entries_b = store.entries.read(step).join(affected_b, "product_id", "left_semi").drop("product_id")
     rows_b = conform_library(library_feed(None, library_images, entries=entries_b))
-    kept = store.tools.read(store.tools.latest(before=step)).join(affected, ["producer", "product_id"], "left_anti")
+    kept = store.tools.read(store.tools.latest(before=step), tool_buckets).join(
+        affected, ["producer", "product_id"], "left_anti"
+    )
     tools = union_catalogs(kept, rows_a.select(*schemas.TOOLS_COLUMNS), rows_b.select(*schemas.TOOLS_COLUMNS))
-
-    store.items.commit(new_items, step, note)
-    store.facts.commit(facts, step, note)
-    store.entries.commit(newest_entries, step, note)
-    store.tools.commit(tools, step, note)
-
-
-def refresh_catalog(spark: SparkSession, inputs: Inputs, store_root: str, period: str = "year") -> DataFrame:
-    """Apply every delivery step not yet applied; return the stored tools table."""
-    store = CatalogStore.at(spark, store_root)
+    store.tools.commit(tools, step, note, touched=tool_buckets)
+    for df in (items, new_timed, entries, affected):
+        df.unpersist()
+
+
+def refresh_catalog(
+    spark: SparkSession, inputs: Inputs, store_root: str, period: str = "year", buckets: int | None = None
+) -> DataFrame:
+    """Apply every delivery step not yet applied; return the stored tools table.
+
+    ``buckets`` splits each stored table by key hash; a step rewrites only the
+    buckets it touches.  By default it follows the assortment's size (about
+    two million rows per bucket); it must stay the same across reruns.
+    """
+    if buckets is None:
+        buckets = buckets_for_rows(inputs.assortment_items.count())
+    store = CatalogStore.at(spark, store_root, buckets)
     done = set(store.tools.committed())
     no_documents = inputs.library_documents.where(F.lit(False))
     for step, key in enumerate(delivery_steps(inputs, period)):

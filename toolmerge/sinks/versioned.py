@@ -1,71 +1,180 @@
 """A table kept as numbered, immutable Parquet versions with a commit log.
 
-Merging into Parquet means rewriting: each applied step writes a complete new
-version folder ``v=<n>`` and then appends ``n`` to the ``_commits`` log.  A
+Merging into Parquet means rewriting.  Each applied step writes new data
+under ``data/_version=<n>`` and then appends ``n`` to the ``_commits`` log.  A
 version counts only once it is in the log, so a step stopped half-way is
 simply redone: readers and the next step ignore the unfinished folder, and
 redoing step ``n`` overwrites it.  Steps are numbered by the caller (a
 streaming batch id, a delivery sequence number), which makes reruns
 idempotent.
+
+A table with a ``key`` is split into ``buckets`` by a hash of the key.  A
+step then rewrites only the buckets its rows touch; a manifest per version
+records, for every bucket, which version holds its rows.  Without a key every
+step rewrites the whole table.  The manifest travels in the commit log's
+row, so committing is one data write plus one small append.  Choose the bucket count so a bucket holds
+roughly a gigabyte: a handful for small stores, thousands for very large ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("note", T.StringType())])
+#: One row per commit: the version, a note, and for every bucket holding rows
+#: the version whose data folder has them (the manifest).
+_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("note", T.StringType()),
+        T.StructField("manifest", T.MapType(T.IntegerType(), T.LongType())),
+        T.StructField("buckets", T.IntegerType()),
+    ]
+)
+_BUCKET = "_bucket"
+_LIVE = "_live"
+
+
+def buckets_for_rows(rows: int, rows_per_bucket: int = 2_000_000, most: int = 4096) -> int:
+    """A bucket count giving buckets of about ``rows_per_bucket`` rows."""
+    return max(1, min(most, -(-int(rows) // rows_per_bucket)))
 
 
 class VersionedTable:
-    """Numbered full versions of one table below ``root``."""
+    """Numbered versions of one table below ``root``.
+
+    One object is the table's single writer; it keeps the (small) commit log
+    and manifests in memory after reading them once.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        key: Sequence[str] | None = None,
+        buckets: int = 16,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.key = list(key) if key else None
+        self._requested_buckets = buckets if self.key else 1
+        self._stored = T.StructType([*schema.fields, T.StructField(_LIVE, T.BooleanType())])
+        self._versions: list[int] | None = None
+        self._manifests: dict[int, dict[int, int]] = {}
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
+    # -- commit log ------------------------------------------------------------
 
-    def _log(self) -> DataFrame | None:
+    def _read_or_none(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_commits")
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
             return None
 
+    def _load_log(self) -> None:
+        if self._versions is None:
+            log = self._read_or_none(f"{self.root}/_commits", _LOG_SCHEMA)
+            rows = [] if log is None else log.collect()
+            self._versions = sorted({r.version for r in rows})
+            self._manifests = {r.version: dict(r.manifest or {}) for r in rows}
+            logged = {r.buckets for r in rows if r.buckets}
+            # A stored table keeps the bucket count it was created with.
+            self._buckets = max(logged) if logged else self._requested_buckets
+
+    @property
+    def buckets(self) -> int:
+        """The table's bucket count: as first committed, else as requested."""
+        self._load_log()
+        return self._buckets
+
     def committed(self) -> list[int]:
         """Committed version numbers, ascending (a small list)."""
-        log = self._log()
-        if log is None:
-            return []
-        return sorted({r.version for r in log.select("version").distinct().collect()})
+        self._load_log()
+        return list(self._versions)
 
-    def notes(self) -> DataFrame:
-        """``(version, note)`` of every commit."""
-        log = self._log()
-        return log if log is not None else self.spark.createDataFrame([], _LOG_SCHEMA)
+    def is_committed(self, version: int) -> bool:
+        return int(version) in self.committed()
 
     def latest(self, before: int | None = None) -> int | None:
         """The newest committed version, optionally strictly below ``before``."""
         versions = [v for v in self.committed() if before is None or v < before]
         return versions[-1] if versions else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """One committed version (the newest by default); empty before the first."""
+    # -- buckets ---------------------------------------------------------------
+
+    def bucket_of(self, *key_columns: Column) -> Column:
+        """The bucket of a row, from its key columns (the table's key by default)."""
+        cols = list(key_columns) or [F.col(k) for k in self.key]
+        return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, df: DataFrame, *key_columns: Column) -> list[int]:
+        """The distinct buckets that rows of ``df`` fall in (at most ``buckets`` numbers)."""
+        if not self.key or self.buckets == 1:
+            return [0]
+        return sorted(r[0] for r in df.select(self.bucket_of(*key_columns).alias("b")).distinct().collect())
+
+    def _manifest(self, version: int) -> dict[int, int]:
+        self._load_log()
+        return dict(self._manifests.get(int(version), {}))
+
+    # -- data ------------------------------------------------------------------
+
+    def read(self, version: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+        """One committed version (the newest by default), optionally only some buckets."""
         version = self.latest() if version is None else version
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+        manifest = self._manifest(version)
+        wanted = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
+        by_version: dict[int, list[int]] = {}
+        for b, dv in sorted(wanted.items()):
+            by_version.setdefault(dv, []).append(b)
+        # One glob per data version keeps the number of listed paths small.
+        paths = [
+            f"{self.root}/data/_version={dv:012d}/{_BUCKET}=" + ("{" + ",".join(map(str, bs)) + "}" if len(bs) > 1 else str(bs[0]))
+            for dv, bs in sorted(by_version.items())
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self._stored).option("basePath", f"{self.root}/data").parquet(*paths)
+        return df.where(F.col(_LIVE)).select(*self.schema.fieldNames())
+
+    def commit(self, df: DataFrame, version: int, note: str = "", touched: Sequence[int] | None = None) -> None:
+        """Write ``df`` as ``version`` and then record the version as committed.
 
-    def commit(self, df: DataFrame, version: int, note: str = "") -> None:
-        """Write ``df`` as ``version`` and then record the version as committed."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(version))
-        entry = self.spark.createDataFrame([(int(version), note)], _LOG_SCHEMA)
+        ``df`` holds the complete new rows of the ``touched`` buckets (of all
+        buckets when ``touched`` is None); other buckets keep the rows of the
+        previous committed version.  Every touched bucket also gets one marker
+        row, so its folder exists even when it has no rows left.
+        """
+        version = int(version)
+        changed = sorted(set(range(self.buckets)) if touched is None else set(touched))
+        target = f"{self.root}/data/_version={version:012d}"
+        rows = df.select(*self.schema.fieldNames()).withColumn(_LIVE, F.lit(True))
+        rows = rows.withColumn(_BUCKET, self.bucket_of() if self.key else F.lit(0))
+        markers = self.spark.createDataFrame([(b, False) for b in changed], f"{_BUCKET} int, {_LIVE} boolean")
+        rows = rows.unionByName(markers, allowMissingColumns=True)
+        if self.buckets > 1:
+            # One writer per bucket, so each bucket of a version is one set of files.
+            rows = rows.repartition(_BUCKET)
+        rows.write.mode("overwrite").partitionBy(_BUCKET).parquet(target)
+        previous = self.latest(before=version)
+        manifest = self._manifest(previous) if previous is not None else {}
+        manifest.update({b: version for b in changed})
+        entry = self.spark.createDataFrame([(version, note, manifest, self.buckets)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._load_log()
+        self._manifests[version] = manifest
+        if version not in self._versions:
+            self._versions = sorted([*self._versions, version])
 
-    def is_committed(self, version: int) -> bool:
-        log = self._log()
-        return log is not None and not log.where(F.col("version") == F.lit(int(version))).isEmpty()
+    def notes(self) -> DataFrame:
+        """``(version, note)`` of every commit."""
+        log = self._read_or_none(f"{self.root}/_commits", _LOG_SCHEMA)
+        log = log if log is not None else self.spark.createDataFrame([], _LOG_SCHEMA)
+        return log.select("version", "note")

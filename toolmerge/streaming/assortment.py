@@ -6,8 +6,9 @@ by :func:`latest_items`, whose winner depends only on the rows' content
 (change timestamp, delivery time, source file), never on arrival order: a
 late delivery of an older version cannot win, and copies collapse.  Progress
 lives in the stream's checkpoint; the stored table is a
-:class:`VersionedTable` numbered by batch id, so a restarted batch rewrites
-its own version and nothing is lost or doubled.
+:class:`VersionedTable` numbered by batch id and bucketed by product, so a
+batch rewrites only the buckets its products fall in, and a restarted batch
+rewrites its own version: nothing is lost or doubled.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from toolmerge.schemas import ASSORTMENT_ITEMS
 from toolmerge.sinks.versioned import VersionedTable
 
 
-def newest_items_table(spark: SparkSession, table_root: str) -> VersionedTable:
-    return VersionedTable(spark, table_root, ASSORTMENT_ITEMS)
+def newest_items_table(spark: SparkSession, table_root: str, buckets: int = 16) -> VersionedTable:
+    """The stored table, bucketed by product so a batch rewrites only the buckets it touches."""
+    return VersionedTable(spark, table_root, ASSORTMENT_ITEMS, key=["product_id"], buckets=buckets)
 
 
 def start_newest_items(
@@ -32,19 +34,25 @@ def start_newest_items(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    buckets: int = 16,
 ) -> StreamingQuery:
-    """Start the stream from landed delivery files below ``source``."""
+    """Start the stream from landed delivery files below ``source``.
+
+    ``buckets`` splits the stored table by product hash; a batch rewrites only
+    the buckets its products fall in.
+    """
     reader = spark.readStream.schema(ASSORTMENT_ITEMS).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(source)
-    table = newest_items_table(spark, table_root)
+    table = newest_items_table(spark, table_root, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.is_committed(batch_id):
             return
-        base = table.read(table.latest(before=batch_id))
-        table.commit(latest_items(base.unionByName(batch)), batch_id, note="batch")
+        touched = table.buckets_of(batch)
+        base = table.read(table.latest(before=batch_id), buckets=touched)
+        table.commit(latest_items(base.unionByName(batch)), batch_id, note="batch", touched=touched)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if processing_time:
@@ -54,6 +62,6 @@ def start_newest_items(
     return writer.start()
 
 
-def newest_items(spark: SparkSession, table_root: str) -> DataFrame:
+def newest_items(spark: SparkSession, table_root: str, buckets: int = 16) -> DataFrame:
     """The stored table's current rows."""
-    return newest_items_table(spark, table_root).read()
+    return newest_items_table(spark, table_root, buckets).read()
