@@ -50,9 +50,10 @@ def test_picture_sharing_groups_match_union_find(spark):
 
 def test_connected_components_collapse_a_long_chain(spark):
     n = 40
-    members = spark.createDataFrame([(f"m{i:03d}",) for i in range(n)], "m string")
-    edges = spark.createDataFrame([(f"m{i:03d}", f"k{i // 2 if i % 2 == 0 else (i + 1) // 2}") for i in range(n)], "m string, k string")
-    got = {r.m: (r.group_id, r.group_size) for r in connected_components(members, edges, "m", "k").collect()}
+    edges = spark.createDataFrame([(f"m{i:03d}", f"k{i // 2 if i % 2 == 0 else (i + 1) // 2}") for i in range(n)]
+                                  + [("lonely", None)], "m string, k string")
+    got = {r.m: (r.group_id, r.group_size) for r in connected_components(edges, "m", "k").collect()}
+    assert got.pop("lonely") == ("lonely", 1)
     expected = union_find_groups([f"m{i:03d}" for i in range(n)], [(r.m, r.k) for r in edges.collect()])
     assert got == expected
 

@@ -89,7 +89,14 @@ def item_change_log(items: DataFrame) -> DataFrame:
     Rows with a readable change timestamp, copies once, ordered per product by
     that timestamp, delivery time, source file and the item fields as text.
     """
-    dated = items.distinct().withColumn("_changed", change_time(items)).where(F.col("_changed").isNotNull())
+    # Partitioning by product first lets one shuffle serve both the removal of
+    # copies and the per-product window.
+    dated = (
+        items.repartition("product_id")
+        .distinct()
+        .withColumn("_changed", change_time(items))
+        .where(F.col("_changed").isNotNull())
+    )
     w = Window.partitionBy("product_id").orderBy(
         F.col("_changed").asc(),
         F.col("delivered_at").asc_nulls_first(),

@@ -16,19 +16,17 @@ from pyspark.sql import functions as F
 from toolmerge.session import ensure_checkpoint_dir
 
 
-def connected_components(
-    members: DataFrame, edges: DataFrame, member: str, key: str, max_rounds: int = 10_000
-) -> DataFrame:
+def connected_components(pairs: DataFrame, member: str, key: str, max_rounds: int = 10_000) -> DataFrame:
     """``(member, group_id, group_size)``; ``group_id`` is the smallest member of the group.
 
-    ``members`` lists every member once (column ``member``); ``edges`` links
-    members to keys (columns ``member`` and ``key``).  A member without edges
-    is a group of its own.
+    ``pairs`` links members to keys (columns ``member`` and ``key``); a
+    member without keys appears with a NULL key and is a group of its own.
+    The pairs are checkpointed once, so their source is read a single time.
     """
-    ensure_checkpoint_dir(members.sparkSession)
-    links = edges.select(F.col(member).alias("m"), F.col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
-    links = links.checkpoint()
-    labels = members.select(F.col(member).alias("m"), F.col(member).alias("label")).checkpoint()
+    ensure_checkpoint_dir(pairs.sparkSession)
+    given = pairs.select(F.col(member).alias("m"), F.col(key).alias("k")).distinct().checkpoint()
+    links = given.where(F.col("k").isNotNull())
+    labels = given.select("m").distinct().select("m", F.col("m").alias("label")).checkpoint()
     rounds = 0
     while True:
         key_label = links.join(labels, "m").groupBy("k").agg(F.min("label").alias("label"))

@@ -196,8 +196,8 @@ def stepped_tools(spark: SparkSession, root: str) -> DataFrame:
 def picture_sharing_groups(spark: SparkSession, root: str) -> DataFrame:
     """Families of product files linked, directly or not, by shared picture names."""
     facts = product_files.product_facts(_t(spark, root, "product_files"))
-    edges = facts.select("path", F.explode(F.array_distinct("picture_names")).alias("name"))
-    return connected_components(facts.select("path"), edges, "path", "name")
+    pairs = facts.select("path", F.explode_outer(F.array_distinct("picture_names")).alias("name"))
+    return connected_components(pairs, "path", "name")
 
 
 # --- pictures ---------------------------------------------------------------
