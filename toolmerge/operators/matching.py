@@ -62,10 +62,13 @@ def equivalent_types(
     )
     class_words = classes.select("id", names.alias("class_name"), words(names).alias("class_words"))
     class_words = class_words.join(class_sizes, "id", "left").fillna({"class_products": 0})
-    t_words = types.select("tool_type", F.explode("type_words").alias("word"))
+    # Type facts ride along the word join (they depend on the type alone), so
+    # the library entries are aggregated once and not joined back.
+    type_cols = ["tool_type", "type_entries", "type_min_mm", "type_max_mm", "type_words"]
+    t_words = types.select(*type_cols, F.explode("type_words").alias("word"))
     c_words = class_words.select("id", F.explode("class_words").alias("word"))
-    pairs = t_words.join(c_words, "word").select("tool_type", "id").distinct()
-    scored = pairs.join(types, "tool_type").join(class_words, "id")
+    pairs = t_words.join(c_words, "word").select(*type_cols, "id").distinct()
+    scored = pairs.join(class_words, "id")
     shared = F.array_intersect("type_words", "class_words")
     union = F.array_union("type_words", "class_words")
     overlap_lo = F.greatest("type_min_mm", "class_min_mm")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from toolmerge.functions.keywords import keyword_overlap
 from toolmerge.functions.units import INCHES, to_millimetres
 from toolmerge.schemas import LIBRARY_PRODUCER, PACKAGE_PRODUCER, TOOLS_COLUMNS
+from toolmerge.session import ensure_checkpoint_dir
 
 
 def diameter_mm():
@@ -66,11 +67,16 @@ def count_by_diameter(tools: DataFrame, in_mm: bool = False) -> DataFrame:
 def join_group_counts(tools: DataFrame) -> DataFrame:
     """Each row with a diameter and the number of rows sharing that diameter.
 
-    Counting by diameter is a pre-aggregated join back rather than a window
-    over whole rows, so one very common diameter never lands in one task.
+    The narrow rows are checkpointed once, counted per diameter (a combined
+    aggregate, so a very common diameter is one row per partition) and the
+    small counts joined back.  A window over the diameter would put every
+    row of a common diameter into one task.
     """
-    rows = tools.where(F.col("body_diameter").isNotNull()).select(
-        "producer", "product_id", "unit_system", "body_diameter"
+    ensure_checkpoint_dir(tools.sparkSession)
+    rows = (
+        tools.where(F.col("body_diameter").isNotNull())
+        .select("producer", "product_id", "unit_system", "body_diameter")
+        .checkpoint()
     )
     counts = rows.groupBy("body_diameter").agg(F.count(F.lit(1)).alias("diameter_count"))
     return rows.join(counts, "body_diameter").select(
