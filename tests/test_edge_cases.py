@@ -204,6 +204,19 @@ def test_latest_item_ignores_late_older_versions(spark):
     assert latest_items(items).first().gtc_generic_version == "new"
 
 
+@pytest.mark.parametrize(
+    "versions,winner",
+    [(["b", "ab", "a", ""], ""), (["b", None, "a"], None), (["ab", "b", "a"], "a"), (["é", "z", "ü"], "z")],
+)
+def test_latest_item_ties_go_to_the_smallest_text(spark, versions, winner):
+    def item(version):
+        return ("1", "c", "v", "2024-01-02T00:00:00", "x", "1.p21", "/1.p21", version, "metric", "/d.xml",
+                dt.datetime(2024, 1, 2))
+
+    items = spark.createDataFrame([item(v) for v in versions], schemas.ASSORTMENT_ITEMS)
+    assert latest_items(items).first().gtc_generic_version == winner
+
+
 def test_library_documents_validity(spark):
     docs = spark.createDataFrame(
         [("a", '{"version": 1.3, "data": [{"type": "drill", "note": "kept"}]}'),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from toolmerge.functions.ordering import reversed_text
 from toolmerge.functions.timestamps import iso_utc
 from toolmerge.schemas import ASSORTMENT_ITEMS, ITEM_FIELDS, ITEM_TIME_FIELDS
 
@@ -44,21 +45,19 @@ def latest_items(items: DataFrame) -> DataFrame:
 
     Newest is the latest readable change timestamp (NULL earliest), then the
     later delivery, then the greater source file; remaining ties go to the row
-    whose columns, as text with NULL first, are smallest.
+    whose columns, as text with NULL first, are smallest.  One ``max_by``
+    aggregate per product applies this rule and combines map-side, so a
+    product with very many rows never lands whole in one task.
     """
-    order = [
-        F.col("_changed").desc_nulls_last(),
-        F.col("delivered_at").desc_nulls_last(),
-        F.col("source_file").desc_nulls_last(),
-        *_text_order(ALL_COLUMNS),
-    ]
-    w = Window.partitionBy("product_id").orderBy(*order)
-    return (
-        items.withColumn("_changed", change_time(items))
-        .withColumn("_rank", F.row_number().over(w))
-        .where("_rank = 1")
-        .select(*ALL_COLUMNS)
+    key = F.struct(
+        change_time(items).alias("changed"),
+        F.col("delivered_at"),
+        F.col("source_file"),
+        *[reversed_text(F.col(c).cast("string")).alias(f"_{c}") for c in ALL_COLUMNS],
     )
+    row = F.struct(*[F.col(c) for c in ALL_COLUMNS])
+    picked = items.groupBy("product_id").agg(F.max_by(row, key).alias("_row"))
+    return picked.select(*[F.col("_row").getField(c).alias(c) for c in ALL_COLUMNS])
 
 
 def late_deliveries(items: DataFrame) -> DataFrame:

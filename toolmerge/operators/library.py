@@ -8,7 +8,7 @@ its own row, so the work spreads over documents; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toolmerge.functions import library as lib
@@ -158,14 +158,14 @@ def latest_entries(entries: DataFrame) -> DataFrame:
 
     Entries without a ``product-id`` (absent, null or ``""``) take no part.
     Newest is the greatest holder ``last_modified`` (absent lowest), then the
-    greater document path, then the greater position.  Returns the entries'
+    greater document path, then the greater position.  One ``max_by``
+    aggregate per product picks it, combining map-side.  Returns the entries'
     columns for the chosen ones.
     """
-    keyed = entries.withColumn("_pid", lib.text(F.col("entry"), "product-id")).withColumn(
-        "_ms", lib.nested(F.col("entry"), "holder", "$.last_modified", "bigint")
+    columns = entries.columns
+    keyed = entries.withColumn("_pid", lib.text(F.col("entry"), "product-id")).where(
+        F.col("_pid").isNotNull() & (F.col("_pid") != F.lit(""))
     )
-    keyed = keyed.where(F.col("_pid").isNotNull() & (F.col("_pid") != F.lit("")))
-    w = Window.partitionBy("_pid").orderBy(
-        F.col("_ms").desc_nulls_last(), F.col("doc_path").desc(), F.col("position").desc()
-    )
-    return keyed.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_pid", "_ms")
+    key = F.struct(lib.nested(F.col("entry"), "holder", "$.last_modified", "bigint"), F.col("doc_path"), F.col("position"))
+    picked = keyed.groupBy("_pid").agg(F.max_by(F.struct(*[F.col(c) for c in columns]), key).alias("_row"))
+    return picked.select(*[F.col("_row").getField(c).alias(c) for c in columns])

@@ -6,7 +6,7 @@ projection; only the newest-issue selection groups by declared name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolmerge.functions import p21
@@ -109,12 +109,15 @@ def newest_per_name(timed: DataFrame) -> DataFrame:
     """The newest issue per declared name among :func:`timed_facts` rows.
 
     Newest is the latest header time stamp (NULL earliest), then the later
-    modification time, then the greater path.
+    modification time, then the greater path; one ``max_by`` aggregate per
+    name picks it, combining map-side.
     """
-    w = Window.partitionBy("p21_file_name").orderBy(
-        F.col("file_time").desc_nulls_last(), F.col("modified_at").desc_nulls_last(), F.col("path").desc()
+    columns = timed.columns
+    key = F.struct(F.col("file_time"), F.col("modified_at"), F.col("path"))
+    picked = timed.groupBy(F.col("p21_file_name").alias("_name")).agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns]), key).alias("_row")
     )
-    return timed.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    return picked.select(*[F.col("_row").getField(c).alias(c) for c in columns])
 
 
 def latest_product_facts(files: DataFrame) -> DataFrame:
