@@ -65,18 +65,25 @@ def late_deliveries(items: DataFrame) -> DataFrame:
 
     Only rows with a readable change timestamp take part.  ``newest_seen`` is
     the latest change timestamp among the product's rows delivered strictly
-    earlier; a row is late when that is strictly later than its own.
+    earlier; a row is late when that is strictly later than its own.  Rows
+    are first reduced to one per product and delivery time (a combined
+    aggregate), so the running maximum runs over deliveries, not rows, and
+    its result is joined back to the rows.
     """
     dated = items.select(
         "product_id", "source_file", "delivered_at", change_time(items).alias("changed_at")
     ).where(F.col("changed_at").isNotNull())
+    per_delivery = dated.groupBy("product_id", "delivered_at").agg(F.max("changed_at").alias("_newest"))
     earlier = (
         Window.partitionBy("product_id")
         .orderBy(F.unix_micros("delivered_at"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
+    seen = per_delivery.select(
+        "product_id", "delivered_at", F.max("_newest").over(earlier).alias("newest_seen")
+    ).where(F.col("newest_seen").isNotNull())
     return (
-        dated.withColumn("newest_seen", F.max("changed_at").over(earlier))
+        dated.join(seen, ["product_id", "delivered_at"])
         .where(F.col("newest_seen") > F.col("changed_at"))
         .select("product_id", "source_file", "delivered_at", "changed_at", "newest_seen")
     )
