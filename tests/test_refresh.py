@@ -49,11 +49,11 @@ def test_refresh_redoes_a_step_that_stopped_before_its_commit(spark):
     # A second store whose last step wrote its tables but never reached the tools commit.
     partial_root = f"{checkpoint_root(spark)}/test-refresh-{uuid.uuid4().hex}"
     partial = CatalogStore.at(spark, partial_root)
-    for v in store.tools.committed()[:-1]:
-        partial.items.commit(store.items.read(v), v)
-        partial.facts.commit(store.facts.read(v), v)
-        partial.entries.commit(store.entries.read(v), v)
-        partial.tools.commit(store.tools.read(v), v)
+    for name in ("items", "facts", "entries", "tools"):
+        source, target = getattr(store, name), getattr(partial, name)
+        for v in source.committed():
+            if v < last:
+                target.commit(source.read(v), v)
     partial.items.commit(store.items.read(last).where(F.lit(False)), last)
     resumed = refresh_catalog(spark, inputs, partial_root, period="year")
     assert_same(spark_rows(resumed, schemas.TOOLS_COLUMNS), spark_rows(full, schemas.TOOLS_COLUMNS))

@@ -90,12 +90,17 @@ def delivery_steps(inputs: Inputs, period: str = "year") -> list:
     return [r.k for r in keys.collect()]
 
 
+def _upto(table: VersionedTable, step: int) -> int | None:
+    """The newest committed version at or before ``step``."""
+    return table.latest(before=step + 1)
+
+
 def apply_step(
     store: CatalogStore,
     step: int,
     items: DataFrame,
     files: DataFrame,
-    documents: DataFrame,
+    documents: DataFrame | None,
     classes: DataFrame,
     pictures: DataFrame,
     library_images: DataFrame,
@@ -103,8 +108,10 @@ def apply_step(
 ) -> None:
     """Merge one step's deliveries into the store and commit version ``step``.
 
-    Each stored table is rewritten only in the buckets the step touches; the
-    newest tables are read whole only where joins need them.
+    Each stored table is rewritten only in the buckets the step touches, and
+    not at all when the step brings nothing for it (``documents`` is None
+    when no tool library arrives); the newest tables are read whole only
+    where joins need them.
     """
     # The step's extracted inputs feed both bucket discovery and the merges.
     items = items.persist()
@@ -119,17 +126,20 @@ def apply_step(
         store.facts.read(store.facts.latest(before=step), fact_buckets).unionByName(new_timed)
     )
 
-    entries = explode_entries(documents).withColumn("product_id", text(F.col("entry"), "product-id")).persist()
-    entry_buckets = store.entries.buckets_of(entries)
-    new_entries = latest_entries(
-        store.entries.read(store.entries.latest(before=step), entry_buckets).unionByName(entries)
-    )
+    entries = None
+    if documents is not None:
+        entries = explode_entries(documents).withColumn("product_id", text(F.col("entry"), "product-id")).persist()
+        entry_buckets = store.entries.buckets_of(entries)
+        new_entries = latest_entries(
+            store.entries.read(store.entries.latest(before=step), entry_buckets).unionByName(entries)
+        )
 
     # The step's commits of the newest tables come first; the tools table is
     # rebuilt from them and its commit records the step as applied.
     store.items.commit(new_items, step, note, touched=item_buckets)
     store.facts.commit(new_facts, step, note, touched=fact_buckets)
-    store.entries.commit(new_entries, step, note, touched=entry_buckets)
+    if entries is not None:
+        store.entries.commit(new_entries, step, note, touched=entry_buckets)
     all_items = store.items.read(step)
     all_facts = store.facts.read(step)
 
@@ -140,25 +150,32 @@ def apply_step(
         .where(F.col("product_id").isNotNull())
         .distinct()
     )
-    affected_b = entries.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    affected = affected_a.select(F.lit(schemas.PACKAGE_PRODUCER).alias("producer"), "product_id").unionByName(
-        affected_b.select(F.lit(schemas.LIBRARY_PRODUCER).alias("producer"), "product_id")
-    ).persist()
+    affected = affected_a.select(F.lit(schemas.PACKAGE_PRODUCER).alias("producer"), "product_id")
+    rows_b = None
+    if entries is not None:
+        affected_b = entries.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+        affected = affected.unionByName(
+            affected_b.select(F.lit(schemas.LIBRARY_PRODUCER).alias("producer"), "product_id")
+        )
+        entries_b = store.entries.read(_upto(store.entries, step)).join(affected_b, "product_id", "left_semi")
+        rows_b = conform_library(library_feed(None, library_images, entries=entries_b.drop("product_id")))
+    affected = affected.persist()
     tool_buckets = store.tools.buckets_of(affected)
 
     rows_a = conform_package(
         package_feed(all_items.join(affected_a, "product_id", "left_semi"), classes, None, pictures,
                      facts=all_facts.select("path", "p21_file_name", "picture_names", "body_diameter", "body_length"))
     )
-    entries_b = store.entries.read(step).join(affected_b, "product_id", "left_semi").drop("product_id")
-    rows_b = conform_library(library_feed(None, library_images, entries=entries_b))
     kept = store.tools.read(store.tools.latest(before=step), tool_buckets).join(
         affected, ["producer", "product_id"], "left_anti"
     )
-    tools = union_catalogs(kept, rows_a.select(*schemas.TOOLS_COLUMNS), rows_b.select(*schemas.TOOLS_COLUMNS))
-    store.tools.commit(tools, step, note, touched=tool_buckets)
+    parts = [kept, rows_a.select(*schemas.TOOLS_COLUMNS)]
+    if rows_b is not None:
+        parts.append(rows_b.select(*schemas.TOOLS_COLUMNS))
+    store.tools.commit(union_catalogs(*parts), step, note, touched=tool_buckets)
     for df in (items, new_timed, entries, affected):
-        df.unpersist()
+        if df is not None:
+            df.unpersist()
 
 
 def refresh_catalog(
@@ -174,7 +191,6 @@ def refresh_catalog(
         buckets = buckets_for_rows(inputs.assortment_items.count())
     store = CatalogStore.at(spark, store_root, buckets)
     done = set(store.tools.committed())
-    no_documents = inputs.library_documents.where(F.lit(False))
     for step, key in enumerate(delivery_steps(inputs, period)):
         if step in done:
             continue
@@ -187,7 +203,7 @@ def refresh_catalog(
             step,
             inputs.assortment_items.where(in_step("delivered_at")),
             inputs.product_files.where(in_step("modified_at")),
-            inputs.library_documents if step == 0 else no_documents,
+            inputs.library_documents if step == 0 else None,
             inputs.gtc_classes,
             inputs.product_pictures,
             inputs.library_images,

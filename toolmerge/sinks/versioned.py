@@ -129,6 +129,8 @@ class VersionedTable:
         version = self.latest() if version is None else version
         if version is None:
             return self.spark.createDataFrame([], self.schema)
+        if not self.is_committed(version):
+            raise ValueError(f"version {version} of {self.root} is not committed")
         manifest = self._manifest(version)
         wanted = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
         by_version: dict[int, list[int]] = {}
