@@ -68,6 +68,10 @@ def spread(df, key: str):
     cores (one large Parquet row group, a few big documents) is hash
     partitioned by its unique ``key``.  Inputs already split at least that
     finely, as large data sets are, and streaming inputs pass unchanged.
+
+    Meant for DataFrames read straight from storage (scans with filters and
+    projections): counting the partitions of a plan that contains a shuffle
+    would run that shuffle first.
     """
     if df.isStreaming:
         return df
