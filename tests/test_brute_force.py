@@ -99,3 +99,47 @@ def test_equivalent_types_rank_candidates_sharing_words(spark):
         assert 1 <= r.rank <= 3 and r.shared_words and 0 < r.word_similarity <= 1
     best = {r.tool_type: r for r in rows if r.rank == 1}
     assert "drill" in best and "drill" in best["drill"].shared_words
+
+
+def test_change_log_of_a_product_with_very_many_versions(spark):
+    import datetime as dt
+
+    from toolmerge import schemas
+    from toolmerge.operators.assortment import item_change_log
+
+    rows = []
+    for i in range(60):
+        version = f"1.{i // 3}"  # changes every third delivery
+        unit = "metric" if i % 7 else "inches"
+        ts = f"2024-01-01T00:{i // 60:02d}:{i % 60:02d}"
+        rows.append(("HOT", "c", "v", ts, ts, "h.p21", "/h.p21", version, unit, f"/d{i:03d}.xml",
+                     dt.datetime(2024, 2, 1) + dt.timedelta(hours=i)))
+    rows.append(rows[10])  # an exact copy
+    rows += [("P2", "c", "v", "2024-01-01T00:00:00", "x", "p.p21", "/p.p21", "1.0", "metric", "/a.xml",
+              dt.datetime(2024, 1, 1)),
+             ("P2", "c", "v", "2024-01-02T00:00:00", "x", "p.p21", "/p.p21", "1.1", None, "/b.xml",
+              dt.datetime(2024, 1, 2))]
+    items = spark.createDataFrame(rows, schemas.ASSORTMENT_ITEMS)
+    # Keep the range partitions apart so the product's versions span several of them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread_over = (items.repartitionByRange("product_id", "p21_value_change_timestamp")
+                       .select(F.spark_partition_id()).distinct().count())
+        got = sorted((r.product_id, r.from_changed_at, r.to_changed_at, tuple(r.changed_fields))
+                     for r in item_change_log(items).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert spread_over > 3
+
+    expected = []
+    by_product = {}
+    for r in dict.fromkeys(rows):
+        by_product.setdefault(r[0], []).append(r)
+    for pid, versions in by_product.items():
+        versions.sort(key=lambda r: (r[3], r[10], r[9]))
+        for a, b in zip(versions, versions[1:]):
+            diff = tuple(sorted(f for i, f in enumerate(schemas.ITEM_FIELDS) if a[i] != b[i]))
+            if diff:
+                expected.append((pid, dt.datetime.fromisoformat(a[3]), dt.datetime.fromisoformat(b[3]), diff))
+    assert got == sorted(expected)
+    assert len(got) > 25

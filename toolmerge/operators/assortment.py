@@ -92,38 +92,66 @@ def late_deliveries(items: DataFrame) -> DataFrame:
 def item_change_log(items: DataFrame) -> DataFrame:
     """Which item fields changed between consecutive versions of each product.
 
-    Rows with a readable change timestamp, copies once, ordered per product by
-    that timestamp, delivery time, source file and the item fields as text.
+    Rows with a readable change timestamp, ordered per product by that
+    timestamp, delivery time, source file and the item fields as text (NULL
+    first).  An exact copy yields no changed field, so copies count once.
+
+    The rows are range-partitioned on (product, ordering key), so a product
+    with very many versions is spread over several partitions instead of one
+    task.  Each row's predecessor is the previous row of its range partition;
+    the first row of a partition takes the last row of the nearest earlier
+    non-empty partition, carried over through a table of one row per
+    partition.
     """
-    # Partitioning by product first lets one shuffle serve both the removal of
-    # copies and the per-product window.
-    dated = (
-        items.repartition("product_id")
-        .distinct()
-        .withColumn("_changed", change_time(items))
-        .where(F.col("_changed").isNotNull())
-    )
-    w = Window.partitionBy("product_id").orderBy(
+    dated = items.withColumn("_changed", change_time(items)).where(F.col("_changed").isNotNull())
+    order = [
+        F.col("product_id").asc_nulls_first(),
         F.col("_changed").asc(),
         F.col("delivered_at").asc_nulls_first(),
         F.col("source_file").asc_nulls_first(),
         *_text_order(ITEM_FIELDS),
+    ]
+    fields = ["_changed", *ITEM_FIELDS]
+    ranged = dated.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part").orderBy(*order)
+    with_prev = ranged.select(
+        "_part", *fields,
+        F.lag(F.struct(*fields)).over(within).alias("_prev"),
+        F.row_number().over(within).alias("_n"),
+    )
+    last = ranged.groupBy("_part").agg(
+        F.max_by(F.struct(*fields), F.struct(*_order_key_columns())).alias("_last")
+    )
+    carry = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_carry"))
+    prev = F.when(F.col("_n") == 1, F.col("_carry")).otherwise(F.col("_prev"))
+    paired = with_prev.join(carry, "_part", "left").withColumn("_p", prev)
+    same_product = F.col("_p").getField("product_id").eqNullSafe(F.col("product_id")) & F.col("_p").isNotNull()
+    changed = F.array(
+        *[F.when(~F.col(f).eqNullSafe(F.col("_p").getField(f)), F.lit(f)) for f in sorted(ITEM_FIELDS)]
     )
-    prev = {f: F.lag(f).over(w) for f in ITEM_FIELDS}
-    changed = F.array(*[F.when(~F.col(f).eqNullSafe(prev[f]), F.lit(f)) for f in sorted(ITEM_FIELDS)])
     return (
-        dated.select(
+        paired.where(same_product)
+        .select(
             "product_id",
-            F.lag("_changed").over(w).alias("from_changed_at"),
+            F.col("_p").getField("_changed").alias("from_changed_at"),
             F.col("_changed").alias("to_changed_at"),
             F.filter(changed, lambda x: x.isNotNull()).alias("changed_fields"),
-            F.row_number().over(w).alias("_n"),
         )
-        .where((F.col("_n") > 1) & (F.size("changed_fields") > 0))
-        .drop("_n")
+        .where(F.size("changed_fields") > 0)
     )
 
 
+def _order_key_columns() -> list[Column]:
+    """The change-log ordering as struct fields that sort the same way (NULL first)."""
+    return [
+        F.col("product_id"),
+        F.col("_changed"),
+        F.col("delivered_at"),
+        F.col("source_file"),
+        *[F.col(c).cast("string") for c in ITEM_FIELDS],
+    ]
+
+
 def item_problems(items: DataFrame) -> Column:
     """Sorted reasons why a row is not a clean item (empty array when clean)."""
     reasons = []
