@@ -18,9 +18,6 @@ QUOTED = r"'((?:[^']++|'')*+)'"
 #: inside quoted strings do not close it.
 STATEMENT = r"#[0-9]+\s*=(?:[^;']++|'(?:[^']++|'')*+')*+;"
 
-#: Parts of one statement: entity number, entity type, argument text.
-STATEMENT_PARTS = r"(?s)^#([0-9]+)\s*=\s*([A-Za-z0-9_]*)\s*\((.*)\)\s*;$"
-
 #: The header's name clause: ``/* name */ 'file.p21'``.
 NAME_CLAUSE = r"/\*\s*name\s*\*/\s*'((?:[^']|'')*)'"
 
@@ -100,16 +97,3 @@ def any_number(text: Column) -> Column:
 def labelled_value_text(content: Column, label: str) -> Column:
     """Quoted value of the first statement mentioning ``label``."""
     return last_quoted(first_statement_mentioning(content, label))
-
-
-def parsed_statements(content: Column) -> Column:
-    """Statements as ``array<struct<entity, kind, args, text>>`` in file order."""
-    return F.transform(
-        statements(content),
-        lambda s: F.struct(
-            F.regexp_extract(s, STATEMENT_PARTS, 1).try_cast("bigint").alias("entity"),
-            F.regexp_extract(s, STATEMENT_PARTS, 2).alias("kind"),
-            F.regexp_extract(s, STATEMENT_PARTS, 3).alias("args"),
-            s.alias("text"),
-        ),
-    )

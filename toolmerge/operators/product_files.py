@@ -174,13 +174,13 @@ def numeric_properties(files: DataFrame, strict: bool = False) -> DataFrame:
 
 def stepped_tools(files: DataFrame) -> DataFrame:
     """Files declaring several body diameters, with all of them in file order."""
-    stmts = p21.parsed_statements(F.col("content"))
+    # A cheap substring test first; the exact label check only on what passes.
+    mentions = F.filter(p21.statements(F.col("content")), lambda s: F.instr(s, BODY_DIAMETER) > 0)
     diam = F.filter(
-        stmts,
-        lambda s: (s.getField("kind") == F.lit("NUMERICAL_VALUE"))
-        & (p21.first_quoted(s.getField("text")) == F.lit(BODY_DIAMETER)),
+        mentions,
+        lambda s: F.regexp_like(s, F.lit(NUMERICAL_STATEMENT)) & (p21.first_quoted(s) == F.lit(BODY_DIAMETER)),
     )
-    values = F.transform(diam, lambda s: p21.plain_number(p21.last_quoted(s.getField("text"))))
+    values = F.transform(diam, lambda s: p21.plain_number(p21.last_quoted(s)))
     df = spread(files, "path").select(
         "path",
         p21.declared_file_name(F.col("content")).alias("p21_file_name"),
