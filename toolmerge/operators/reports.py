@@ -84,19 +84,20 @@ def join_group_counts(tools: DataFrame) -> DataFrame:
     )
 
 
-def diameter_percentiles_by_description(tools: DataFrame, accuracy: int = 10000) -> DataFrame:
+def diameter_percentiles_by_description(tools: DataFrame, accuracy: int = 10000, in_mm: bool = False) -> DataFrame:
     """Approximate median and 90th percentile diameter per description.
 
     ``percentile_approx`` keeps a bounded sketch per group, so its rank error
     is at most ``1 / accuracy`` of the group size; the default is well within
-    one percent.
+    one percent.  ``in_mm`` converts inch sizes first.
     """
+    d = diameter_mm() if in_mm else F.col("body_diameter")
     return (
         tools.where(F.col("description").isNotNull() & F.col("body_diameter").isNotNull())
         .groupBy("description")
         .agg(
             F.count(F.lit(1)).alias("n_values"),
-            F.percentile_approx("body_diameter", [0.5, 0.9], accuracy).alias("_p"),
+            F.percentile_approx(d, [0.5, 0.9], accuracy).alias("_p"),
         )
         .select("description", "n_values", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
     )
