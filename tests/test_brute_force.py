@@ -143,3 +143,21 @@ def test_change_log_of_a_product_with_very_many_versions(spark):
                 expected.append((pid, dt.datetime.fromisoformat(a[3]), dt.datetime.fromisoformat(b[3]), diff))
     assert got == sorted(expected)
     assert len(got) > 25
+
+
+def test_quarantine_splits_lose_nothing(spark):
+    from toolmerge.operators import assortment, library
+    from toolmerge.sources.landing import read_table
+
+    root = data_dir("odd")
+    items = read_table(spark, root, "assortment_items")
+    passing, failing = assortment.validate_items(items)
+    assert passing.count() + failing.count() == items.count()
+    assert passing.exceptAll(items).isEmpty()
+
+    docs = read_table(spark, root, "library_documents")
+    good, bad = library.quarantine_documents(docs)
+    assert good.count() + bad.count() == docs.count()
+    entries = library.explode_entries(docs)
+    ok, failed = library.validate_entries(entries)
+    assert ok.count() + failed.count() == entries.count()
