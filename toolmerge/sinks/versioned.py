@@ -77,11 +77,12 @@ class VersionedTable:
             return None
 
     def _load_log(self) -> None:
+        # Only version numbers and bucket counts come to the driver here;
+        # a version's manifest is fetched when that version is read.
         if self._versions is None:
             log = self._read_or_none(f"{self.root}/_commits", _LOG_SCHEMA)
-            rows = [] if log is None else log.collect()
+            rows = [] if log is None else log.select("version", "buckets").distinct().collect()
             self._versions = sorted({r.version for r in rows})
-            self._manifests = {r.version: dict(r.manifest or {}) for r in rows}
             logged = {r.buckets for r in rows if r.buckets}
             # A stored table keeps the bucket count it was created with.
             self._buckets = max(logged) if logged else self._requested_buckets
@@ -119,8 +120,12 @@ class VersionedTable:
         return sorted(r[0] for r in df.select(self.bucket_of(*key_columns).alias("b")).distinct().collect())
 
     def _manifest(self, version: int) -> dict[int, int]:
-        self._load_log()
-        return dict(self._manifests.get(int(version), {}))
+        version = int(version)
+        if version not in self._manifests:
+            log = self._read_or_none(f"{self.root}/_commits", _LOG_SCHEMA)
+            rows = [] if log is None else log.where(F.col("version") == F.lit(version)).select("manifest").collect()
+            self._manifests[version] = dict(rows[-1].manifest or {}) if rows else {}
+        return dict(self._manifests[version])
 
     # -- data ------------------------------------------------------------------
 
