@@ -62,6 +62,7 @@ def test_end_to_end_outputs_equal_the_queries_on_stored_tools(spark, scratch):
     stored = catalog_from_landing(spark, root, out)
     assert_same(spark_rows(stored, schemas.TOOLS_COLUMNS), spark_rows(jobs.tools(spark, root), schemas.TOOLS_COLUMNS))
     paths = output_paths(out)
+    assert jobs.stored_tools(spark, paths.tools).count() == stored.count()
     vendor_a = stored.where(F.col("producer") == "vendor_a")
     for path, df in [
         (paths.diameter_range_by_description, reports.diameter_range_by_description(stored)),

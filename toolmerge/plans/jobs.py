@@ -41,6 +41,15 @@ def tools(spark: SparkSession, root: str) -> DataFrame:
     return feeds.build_tools(read_inputs(spark, root))
 
 
+def stored_tools(spark: SparkSession, path: str) -> DataFrame:
+    """A tools table stored by :func:`catalog_end_to_end` or :func:`sink_parquet`.
+
+    Reports and searches take any tools DataFrame, so running them on the
+    stored table avoids rebuilding it and lets filters reach the Parquet scan.
+    """
+    return read_parquet(spark, path, schemas.TOOLS)
+
+
 # --- assortment -----------------------------------------------------------
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
