@@ -265,3 +265,12 @@ def test_union_by_name_rejects_different_columns(spark):
     assert sorted(tuple(r) for r in union_catalogs(a, b).collect()) == [(1, "x"), (2, "y")]
     with pytest.raises(ValueError):
         union_catalogs(a, spark.createDataFrame([(1,)], "a int"))
+
+
+def test_percentiles_in_millimetres(spark):
+    tools = tools_rows(spark, [("a", 1.0, "inches", None, None), ("a", 2.0, "inches", None, None),
+                               ("a", 30.0, "metric", None, None)])
+    own = reports.diameter_percentiles_by_description(tools).first()
+    mm = reports.diameter_percentiles_by_description(tools, in_mm=True).first()
+    assert (own.n_values, own.p50, own.p90) == (3, 2.0, 30.0)
+    assert (mm.n_values, mm.p50, mm.p90) == (3, 30.0, 50.8)
