@@ -5,7 +5,7 @@ Labels are propagated by alternating minimum aggregations (member -> key ->
 member) with a shortcut step that lets a member adopt its label's label, so
 long chains collapse in logarithmically many rounds.  Aggregations combine
 map-side, so a key shared by a third of all members is still one small row
-per partition; each round is checkpointed to the shared checkpoint folder.
+per partition; each round is stored in the shared scratch folder.
 """
 
 from __future__ import annotations
@@ -13,21 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolmerge.session import ensure_checkpoint_dir
+from toolmerge.session import stored
 
 
-def connected_components(pairs: DataFrame, member: str, key: str, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(pairs: DataFrame, member: str, key: str) -> DataFrame:
     """``(member, group_id, group_size)``; ``group_id`` is the smallest member of the group.
 
     ``pairs`` links members to keys (columns ``member`` and ``key``); a
     member without keys appears with a NULL key and is a group of its own.
-    The pairs are checkpointed once, so their source is read a single time.
+    The pairs are stored once, so their source is read a single time.  Labels
+    only ever fall, so the rounds end by themselves.
     """
-    ensure_checkpoint_dir(pairs.sparkSession)
-    given = pairs.select(F.col(member).alias("m"), F.col(key).alias("k")).distinct().checkpoint()
+    given = pairs.select(F.col(member).alias("m"), F.col(key).alias("k")).distinct()
+    given = stored(given, "component-pairs")
     links = given.where(F.col("k").isNotNull())
-    labels = given.select("m").distinct().select("m", F.col("m").alias("label")).checkpoint()
-    rounds = 0
+    labels = given.select("m").distinct().select("m", F.col("m").alias("label"))
     while True:
         key_label = links.join(labels, "m").groupBy("k").agg(F.min("label").alias("label"))
         via_keys = links.join(key_label, "k").groupBy("m").agg(F.min("label").alias("label"))
@@ -37,11 +37,11 @@ def connected_components(pairs: DataFrame, member: str, key: str, max_rounds: in
         jumped = merged.join(parent, "label", "left").select(
             "m", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
         )
-        jumped = jumped.checkpoint()
+        jumped = stored(jumped, "component-labels")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "m").where(F.col("label") != F.col("old"))
+        settled = changed.isEmpty()
         labels = jumped
-        rounds += 1
-        if changed.isEmpty() or rounds >= max_rounds:
+        if settled:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are designed for.  Adaptive execution re-plans joins by
 #: their runtime size (a checked broadcast) and splits skewed partitions.
@@ -54,6 +54,18 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/toolmerge/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared scratch folder and read it back.
+
+    This cuts the lineage after running the plan exactly once, and every
+    executor can read the result again after a loss.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write below the configured shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
