@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from toolmerge.llm.words import BLANKS, Words, bounded_slices, mixed, rolling_hashes, split_words
 
 #: Text held at once by a task, and suffixes in a subtree.
-_SLICE_BYTES = 24 << 20
-_GROUP_SUFFIXES = 4 << 20
+_SLICE_BYTES = 10 << 20
+_GROUP_SUFFIXES = 3 << 20
 
 
 def _packed(values: np.ndarray) -> bytes:
