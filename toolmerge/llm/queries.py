@@ -6,10 +6,17 @@ and returns one row per document, page, piece or turn.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolmerge.llm import decontamination, quality, secrets, simhash, substrings
+from toolmerge.llm import context_tree, decontamination, html_text, packing, quality, roles, secrets, simhash, substrings
+
+
+def tokenizer_file() -> str:
+    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,3 +70,29 @@ def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the passages that an earlier one holds."""
     found = substrings.remove_repeats(_table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of each piece of each document in sequences of 2048 tokens."""
+    return packing.pack(_table(spark, root, "documents"), tokenizer_file())
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document by a context tree and by word counts.
+
+    One document in seven is held out of training.
+    """
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    out = context_tree.held_out(F.col("doc_id"))
+    scored = context_tree.score_documents(docs, ~out)
+    return scored.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    return html_text.extract_text(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def repaired_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation with a legal order of turns, rendered as chat markup."""
+    return roles.repair_conversations(_table(spark, root, "conversations"))
