@@ -52,10 +52,13 @@ class TokenBytes(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.mark = functools.cache(self.encode)
 
     def __missing__(self, piece: str) -> bytes:
-        text = piece if piece.startswith("\n") else " " + piece
-        ids = self.encode(text)
+        if len(piece) > 1 and piece[-1] in ".,;:!?" and piece[-2].isalpha():  # a mark is a token run of its own
+            ids = self[piece[:-1]] + self.mark(piece[-1])
+        else:
+            ids = self.encode(piece if piece.startswith("\n") else " " + piece)
         if len(piece) <= _LONGEST_CACHED:
             if len(self) >= _CACHED:
                 self.clear()
