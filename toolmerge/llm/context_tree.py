@@ -33,7 +33,8 @@ _SLICE_BYTES = 4 << 20
 _END = 0xFF  # no byte of UTF-8, so it can end a text
 _END_TOKEN = np.uint64(0x5EED0F7E47)
 _WORD, _STRING = 0, 1
-_FREQUENT = 1 << 20
+#: Words that make up at least one in so many training tokens count as frequent; there are no more than that.
+_FREQUENT = 1 << 21
 
 
 def held_out(doc_id: Column, folds: int = 7, fold: int = 2) -> Column:
@@ -243,7 +244,7 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 5, contexts:
     tree = spark.sparkContext.broadcast(build_tree(_levels(counts.where(F.col("kind") == _STRING), depth, contexts)))
     words = counts.where(F.col("kind") == _WORD).select("key", "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = words.orderBy(F.desc("n"), "key").limit(_FREQUENT).toArrow().sort_by("key")
+    top = words.where(F.col("n") * _FREQUENT >= tokens).toArrow()
     order = np.argsort(top["key"].to_numpy().view(np.uint64))
     frequent = spark.sparkContext.broadcast((top["key"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order]))
 
