@@ -274,3 +274,13 @@ def test_percentiles_in_millimetres(spark):
     mm = reports.diameter_percentiles_by_description(tools, in_mm=True).first()
     assert (own.n_values, own.p50, own.p90) == (3, 2.0, 30.0)
     assert (mm.n_values, mm.p50, mm.p90) == (3, 30.0, 50.8)
+
+
+def test_long_quoted_names_and_numbers_with_line_ends(spark):
+    from toolmerge.functions import p21
+
+    name = "x" * 100_000 + ".p21"
+    row = spark.createDataFrame([(f"/* name */ '{name}'", "7\n", "7.5")], "content string, bad string, good string").select(
+        p21.declared_file_name(F.col("content")).alias("name"), p21.plain_number(F.col("bad")).alias("bad"), p21.plain_number(F.col("good")).alias("good")
+    ).first()
+    assert (row.name, row.bad, row.good) == (name, None, 7.5)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 
 from pyspark.sql import functions as F
@@ -57,3 +58,18 @@ def test_refresh_redoes_a_step_that_stopped_before_its_commit(spark):
     partial.items.commit(store.items.read(last).where(F.lit(False)), last)
     resumed = refresh_catalog(spark, inputs, partial_root, period="year")
     assert_same(spark_rows(resumed, schemas.TOOLS_COLUMNS), spark_rows(full, schemas.TOOLS_COLUMNS))
+
+
+def test_deliveries_of_later_runs_and_earlier_years_are_applied(spark):
+    inputs = read_inputs(spark, data_dir("odd"))
+    store_root = f"{checkpoint_root(spark)}/test-refresh-{uuid.uuid4().hex}"
+    late = lambda column: F.pmod(F.xxhash64(column), F.lit(3)) == 0
+    first = dataclasses.replace(
+        inputs,
+        assortment_items=inputs.assortment_items.where(~late("source_file") & (F.year("delivered_at") > 2021)),
+        product_files=inputs.product_files.where(~late("path")),
+        library_documents=inputs.library_documents.where(~late("doc_path")),
+    )
+    refresh_catalog(spark, first, store_root)
+    got = refresh_catalog(spark, inputs, store_root)
+    assert_same(spark_rows(got, schemas.TOOLS_COLUMNS), spark_rows(expected_tools(inputs), schemas.TOOLS_COLUMNS))

@@ -19,19 +19,19 @@ QUOTED = r"'((?:[^']++|'')*+)'"
 STATEMENT = r"#[0-9]+\s*=(?:[^;']++|'(?:[^']++|'')*+')*+;"
 
 #: The header's name clause: ``/* name */ 'file.p21'``.
-NAME_CLAUSE = r"/\*\s*name\s*\*/\s*'((?:[^']|'')*)'"
+NAME_CLAUSE = r"/\*\s*name\s*\*/\s*'((?:[^']++|'')*+)'"
 
 #: The header's time stamp clause: ``/* time_stamp */ '2021-01-14T13:02:47'``.
-TIME_STAMP_CLAUSE = r"/\*\s*time_stamp\s*\*/\s*'((?:[^']|'')*)'"
+TIME_STAMP_CLAUSE = r"/\*\s*time_stamp\s*\*/\s*'((?:[^']++|'')*+)'"
 
 #: The marker after which picture file names are listed.
 PICTURE_MARKER = "'product_picture'"
 
 #: A plain number of digits with at most one dot and at least one digit.
-PLAIN_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 #: A decimal number with optional sign and exponent.
-ANY_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+ANY_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _lit(pattern: str) -> Column:

@@ -2,7 +2,7 @@
 
 Ancestry is resolved by repeated joins of the frontier with the parent links,
 one level per round, until every chain has stopped.  Each round's result is
-checkpointed to the shared checkpoint folder so the plan stays short and a
+written to the shared scratch folder so the plan stays short and a
 lost executor only repeats one round.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolmerge.session import ensure_checkpoint_dir
+from toolmerge.session import stored
 
 STATUS_OK = "ok"
 STATUS_ORPHAN = "orphan"
@@ -37,15 +37,13 @@ def class_names_by_language(classes: DataFrame) -> DataFrame:
     return entries("node", "node_name").unionByName(entries("preferred", "preferred_name"))
 
 
-def class_ancestry(classes: DataFrame, checkpoint_every: int = 1, max_rounds: int = 10_000) -> DataFrame:
+def class_ancestry(classes: DataFrame) -> DataFrame:
     """Each class's chain of parents up to its root, with orphans and cycles flagged.
 
     ``path`` starts with the class id and appends parents while they exist;
     it stops at a NULL parent (``ok``), a parent that names no class
     (``orphan``) or a parent already on the path (``cycle``).
     """
-    spark = classes.sparkSession
-    ensure_checkpoint_dir(spark)
     links = classes.select(F.col("id").alias("_pid"), F.col("parent_id").alias("_next_parent"))
     state = classes.select(
         "id",
@@ -53,7 +51,6 @@ def class_ancestry(classes: DataFrame, checkpoint_every: int = 1, max_rounds: in
         F.col("parent_id").alias("next"),
         F.when(F.col("parent_id").isNull(), F.lit(STATUS_OK)).alias("status"),
     )
-    rounds = 0
     while True:
         active = state.where(F.col("status").isNull())
         done = state.where(F.col("status").isNotNull())
@@ -70,11 +67,8 @@ def class_ancestry(classes: DataFrame, checkpoint_every: int = 1, max_rounds: in
             F.when(grows, F.col("_next_parent")).otherwise(F.col("next")).alias("next"),
             status.alias("status"),
         )
-        state = done.unionByName(stepped)
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            state = state.checkpoint()
-        if state.where(F.col("status").isNull()).isEmpty() or rounds >= max_rounds:
+        state = stored(done.unionByName(stepped), "ancestry")
+        if state.where(F.col("status").isNull()).isEmpty():
             break
     return state.select(
         "id",

@@ -63,42 +63,45 @@ def attach_product_files(items: DataFrame, facts: DataFrame) -> DataFrame:
     return joined.drop("_file_key")
 
 
-def attach_pictures(
-    facts: DataFrame, pictures: DataFrame, cluster_by: str | None = None, first_only: bool = False
-) -> DataFrame:
-    """Each file with every decodable picture it names (one NULL row if none).
-
-    Each file's names are exploded (keeping files without names), left-joined
-    with the pictures by exact name, and a window over the file's few rows
-    keeps the matches, or a single empty row when nothing matched.  The files
-    are read once; a picture shared by many files is a skewed join key that
-    adaptive execution splits.
+def match_pictures(facts: DataFrame, pictures: DataFrame, first_only: bool = False) -> DataFrame:
+    """Each file with the origin and name of every decodable picture it names (one NULL row if none).
 
-    ``cluster_by`` names a column to partition the result by (for instance the
-    key of a following join), so that the per-file window and that join share
-    one shuffle instead of two.  ``first_only`` attaches only the first named
-    picture (the product picture), not the family drawing after it.
+    Each file's names are exploded (keeping files without names) and
+    left-joined with the pictures by exact name.  A window over the file's few
+    rows keeps the matches, or a single empty row when nothing matched.  Only
+    names and origins take part; ``attach_pixels`` adds the pictures themselves.
     """
-    pics = decodable(pictures).select(
-        image_base_name(F.col("origin")).alias("_name"), image_struct().alias("image")
-    )
+    pics = decodable(pictures).select(image_base_name(F.col("origin")).alias("image_name"), F.col("origin").alias("image_origin"))
     names = F.array_distinct("picture_names")
     if first_only:
         names = F.slice(names, 1, 1)
     exploded = facts.select(*facts.columns, F.explode_outer(names).alias("_ref"))
-    joined = exploded.join(pics, exploded["_ref"] == pics["_name"], "left")
-    keys = [cluster_by, "path"] if cluster_by else ["path"]
-    if cluster_by:
-        joined = joined.repartition(cluster_by)
-    ordered = Window.partitionBy(*keys).orderBy(F.col("_ref").asc_nulls_first())
+    joined = exploded.join(pics, exploded["_ref"] == pics["image_name"], "left")
+    ordered = Window.partitionBy("path").orderBy(F.col("_ref").asc_nulls_first())
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    matched = F.col("image").isNotNull()
+    matched = F.col("image_origin").isNotNull()
     kept = (
         joined.withColumn("_any", F.max(matched.cast("int")).over(whole))
         .withColumn("_n", F.row_number().over(ordered))
         .where(matched | ((F.col("_any") == 0) & (F.col("_n") == 1)))
     )
-    return kept.select(*facts.columns, "image", F.col("_name").alias("image_name"))
+    return kept.select(*facts.columns, "image_origin", "image_name")
+
+
+def attach_pixels(matched: DataFrame, pictures: DataFrame) -> DataFrame:
+    """Replace ``image_origin`` by the picture itself, in ``image``; the last join of a feed."""
+    pics = decodable(pictures).select(F.col("origin").alias("_origin"), image_struct().alias("image"))
+    return matched.join(pics, matched["image_origin"] == pics["_origin"], "left").drop("_origin", "image_origin")
+
+
+def attach_pictures(facts: DataFrame, pictures: DataFrame, first_only: bool = False) -> DataFrame:
+    """Each file with every decodable picture it names (one NULL row if none).
+
+    ``first_only`` attaches only the first named picture (the product
+    picture), not the family drawing after it.
+    """
+    with_pixels = attach_pixels(match_pictures(facts, pictures, first_only), pictures)
+    return with_pixels.select(*facts.columns, "image", "image_name")
 
 
 def substrings(text: Column) -> Column:

@@ -5,8 +5,8 @@ mill``), a class by its English node and preferred names.  Candidate pairs
 are those sharing at least one lower-cased word, found by an equi-join on
 words between the distinct types and the distinct classes, never by pairing
 everything.  Each candidate is scored by word overlap (Jaccard) and by how
-much the two sides' millimetre diameter ranges overlap; the best classes per
-type are kept with their evidence.
+much the two sides' millimetre diameter ranges overlap; all
+candidates are ranked, with their evidence.
 """
 
 from __future__ import annotations
@@ -28,14 +28,15 @@ def words(text: Column) -> Column:
 
 
 def equivalent_types(
-    entries: DataFrame, items: DataFrame, classes: DataFrame, facts: DataFrame, top: int = 3
+    entries: DataFrame, items: DataFrame, classes: DataFrame, facts: DataFrame
 ) -> DataFrame:
     """Best-matching vendor A classes for every vendor B tool type.
 
     ``entries`` are typed library entries (``tool_type``, ``unit``, ``dc``);
     ``items`` complete assortment rows; ``facts`` product facts (by name).
-    Returns, per type, up to ``top`` classes ranked by score, with shared
-    words, word similarity, diameter ranges and supporting counts.
+    Returns, per type, every class that shares a word, ranked by score, with
+    the shared words, word similarity, size overlap and supporting counts.  A
+    type that fits no class has one row without a class.
     """
     types = (
         entries.where(F.col("tool_type").isNotNull() & (F.col("tool_type") != F.lit("")))
@@ -87,8 +88,9 @@ def equivalent_types(
         jaccard.cast("double").alias("word_similarity"),
         size_fit.cast("double").alias("size_overlap"),
         (F.lit(0.8) * jaccard + F.lit(0.2) * size_fit).cast("double").alias("score"),
-        "type_entries",
         "class_products",
     )
     w = Window.partitionBy("tool_type").orderBy(F.col("score").desc(), F.col("gtc_generic_class_id"))
-    return result.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    ranked = result.withColumn("rank", F.row_number().over(w).cast("int"))
+    columns = [*result.columns[:-1], "type_entries", "class_products", "rank"]
+    return types.select("tool_type", "type_entries").join(ranked, "tool_type", "left").select(*columns)

@@ -24,7 +24,7 @@ NUMERICAL_STATEMENT = r"^#[0-9]+\s*=\s*NUMERICAL_VALUE\s*\("
 UNIT_STATEMENT = r"^#[0-9]+\s*=\s*UNIT\s*\("
 
 #: The third argument of ``NUMERICAL_VALUE ('label', x, #unit, 'value')``.
-UNIT_REFERENCE = r"^#[0-9]+\s*=\s*NUMERICAL_VALUE\s*\(\s*'(?:[^']|'')*'\s*,\s*[^,]*?\s*,\s*([^,]*?)\s*,"
+UNIT_REFERENCE = r"^#[0-9]+\s*=\s*NUMERICAL_VALUE\s*\(\s*'(?:[^']++|'')*+'\s*,\s*[^,]*?\s*,\s*([^,]*?)\s*,"
 
 
 def _mentions(label: str, exact: bool):

@@ -39,12 +39,13 @@ def package_feed(
     facts = product_facts(files) if facts is None else facts
     with_class = joins.attach_classes(complete_items(items), classes)
     # Files without a name clause declare "" and match no item, so they are
-    # dropped up front; the rest are clustered by name for the item join.
+    # dropped up front.  The pictures themselves join last.
     named = facts.where(F.col("p21_file_name") != F.lit(""))
-    with_pictures = joins.attach_pictures(named, pictures, cluster_by="p21_file_name").select(
-        "path", "p21_file_name", "body_diameter", "body_length", "image", "image_name"
+    matched = joins.match_pictures(named, pictures).select(
+        "path", "p21_file_name", "body_diameter", "body_length", "image_origin", "image_name"
     )
-    return with_class.join(with_pictures, "p21_file_name", "left").select(*PACKAGE_FEED_COLUMNS)
+    joined = with_class.join(matched, "p21_file_name", "left")
+    return joins.attach_pixels(joined, pictures).select(*PACKAGE_FEED_COLUMNS)
 
 
 def library_feed(documents: DataFrame, images: DataFrame, entries: DataFrame | None = None) -> DataFrame:

@@ -414,13 +414,13 @@ def unused_pictures(spark: SparkSession, root: str) -> DataFrame:
     return quality.unused_pictures(_t(spark, root, "product_files"), _t(spark, root, "product_pictures"))
 
 
-def equivalent_tools_across_vendors(spark: SparkSession, root: str, top: int = 3) -> DataFrame:
+def equivalent_tools_across_vendors(spark: SparkSession, root: str) -> DataFrame:
     """Vendor A generic classes that best correspond to each vendor B tool type."""
     i = read_inputs(spark, root)
     entries = library.project_nested(library.explode_entries(i.library_documents))
     items = assortment.complete_items(i.assortment_items)
     facts = product_files.product_facts(i.product_files)
-    return equivalent_types(entries, items, i.gtc_classes, facts, top)
+    return equivalent_types(entries, items, i.gtc_classes, facts)
 
 
 # --- reports and searches over tools ---------------------------------------

@@ -24,7 +24,7 @@ versions, so the result has no duplicate or lost rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ from toolmerge.operators.assortment import latest_items
 from toolmerge.operators.library import explode_entries, latest_entries
 from toolmerge.operators.product_files import newest_per_name, timed_facts
 from toolmerge.plans.feeds import conform_library, conform_package, library_feed, package_feed, union_catalogs
+from toolmerge.session import stored
 from toolmerge.sinks.versioned import VersionedTable, buckets_for_rows
 from toolmerge.sources.landing import Inputs
 
@@ -62,6 +63,10 @@ ENTRIES = T.StructType(
 )
 
 
+#: Deliveries that a store has already taken in.
+APPLIED = "kind string, file string, at timestamp"
+
+
 @dataclass
 class CatalogStore:
     """The stored tables of a refreshed catalog below one root."""
@@ -181,7 +186,10 @@ def apply_step(
 def refresh_catalog(
     spark: SparkSession, inputs: Inputs, store_root: str, period: str = "year", buckets: int | None = None
 ) -> DataFrame:
-    """Apply every delivery step not yet applied; return the stored tools table.
+    """Apply every delivery not yet applied; return the stored tools table.
+
+    Deliveries are known by file and time, so one that turns up late, in an
+    earlier period or in a later run is applied like any other.
 
     ``buckets`` splits each stored table by key hash; a step rewrites only the
     buckets it touches.  By default it follows the assortment's size (about
@@ -190,23 +198,54 @@ def refresh_catalog(
     if buckets is None:
         buckets = buckets_for_rows(inputs.assortment_items.count())
     store = CatalogStore.at(spark, store_root, buckets)
-    done = set(store.tools.committed())
-    for step, key in enumerate(delivery_steps(inputs, period)):
-        if step in done:
-            continue
+    ledger = f"{store_root.rstrip('/')}/applied_deliveries"
+    _deliveries(inputs).limit(0).write.mode("append").parquet(ledger)  # so that it exists
+    pending = _pending(inputs, stored(spark.read.schema(APPLIED).parquet(ledger).distinct(), "applied-deliveries"))
+    tables = (store.items, store.facts, store.entries, store.tools)
+    step = 1 + max((v for t in tables for v in t.committed()), default=-1)
+    documents = None if pending.library_documents.isEmpty() else pending.library_documents
+    keys = delivery_steps(pending, period) or ([None] if documents is not None else [])
+    for key in keys:
 
         def in_step(column: str, key=key):
             return F.date_trunc(period, column) == F.lit(key)
 
+        part = replace(
+            pending,
+            assortment_items=pending.assortment_items.where(in_step("delivered_at")),
+            product_files=pending.product_files.where(in_step("modified_at")),
+            library_documents=documents if documents is not None else pending.library_documents.limit(0),
+        )
         apply_step(
-            store,
-            step,
-            inputs.assortment_items.where(in_step("delivered_at")),
-            inputs.product_files.where(in_step("modified_at")),
-            inputs.library_documents if step == 0 else None,
-            inputs.gtc_classes,
-            inputs.product_pictures,
-            inputs.library_images,
-            note=str(key),
+            store, step, part.assortment_items, part.product_files, documents,
+            inputs.gtc_classes, inputs.product_pictures, inputs.library_images, note=str(key),
         )
+        # Recorded last: a run that stops before this applies the step again, which changes nothing.
+        _deliveries(part).write.mode("append").parquet(ledger)
+        documents, step = None, step + 1
     return store.tools.read()
+
+
+def _deliveries(inputs: Inputs) -> DataFrame:
+    """What identifies each delivery: its kind, its file and its time."""
+    none = F.lit(None).cast("timestamp")
+    items = inputs.assortment_items.select(F.lit("items").alias("kind"), F.col("source_file").alias("file"), F.col("delivered_at").alias("at"))
+    files = inputs.product_files.select(F.lit("file"), "path", "modified_at")
+    libraries = inputs.library_documents.select(F.lit("library"), "doc_path", none)
+    return items.union(files).union(libraries).distinct()
+
+
+def _pending(inputs: Inputs, applied: DataFrame) -> Inputs:
+    """The inputs without the deliveries already applied."""
+
+    def rest(df: DataFrame, kind: str, file: str, at: str | None) -> DataFrame:
+        done = applied.where(F.col("kind") == kind).select(F.col("file").alias("_file"), F.col("at").alias("_at"))
+        same = df[file] == done["_file"]
+        return df.join(done, same & (df[at] == done["_at"]) if at else same, "left_anti")
+
+    return replace(
+        inputs,
+        assortment_items=rest(inputs.assortment_items, "items", "source_file", "delivered_at"),
+        product_files=rest(inputs.product_files, "file", "path", "modified_at"),
+        library_documents=rest(inputs.library_documents, "library", "doc_path", None),
+    )

@@ -42,6 +42,7 @@ def start_newest_items(
     the buckets its products fall in.
     """
     reader = spark.readStream.schema(ASSORTMENT_ITEMS).option("recursiveFileLookup", "true")
+    reader = reader.option("maxFileAge", "36500d")  # deliveries count however old their times are
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(source)
