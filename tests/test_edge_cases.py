@@ -284,3 +284,12 @@ def test_long_quoted_names_and_numbers_with_line_ends(spark):
         p21.declared_file_name(F.col("content")).alias("name"), p21.plain_number(F.col("bad")).alias("bad"), p21.plain_number(F.col("good")).alias("good")
     ).first()
     assert (row.name, row.bad, row.good) == (name, None, 7.5)
+
+
+def test_unmatched_types_account_for_entries_without_a_picture(spark):
+    from tests.conftest import data_dir
+    from toolmerge.plans import jobs
+
+    missing = jobs.join_type_images(spark, data_dir("odd")).where("tool_type IS NOT NULL AND image_label IS NULL")
+    want = {(r.tool_type, r["count"]) for r in missing.groupBy("tool_type").count().collect()}
+    assert {tuple(r) for r in jobs.unmatched_tool_types(spark, data_dir("odd")).collect()} == want

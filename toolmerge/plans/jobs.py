@@ -369,6 +369,13 @@ def join_type_images(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("doc_path", "position", "tool_type", "image_label", F.col("image.origin").alias("origin"))
 
 
+def unmatched_tool_types(spark: SparkSession, root: str) -> DataFrame:
+    """Tool types that no library picture shows, with their entries: pictures to commission."""
+    counted = explode_entries(spark, root).where(F.col("tool_type").isNotNull()).groupBy("tool_type").agg(F.count(F.lit(1)).alias("entries"))
+    shown = joins.label_fragments(_t(spark, root, "library_images")).select(F.col("_fragment").alias("tool_type")).distinct()
+    return counted.join(shown, "tool_type", "left_anti")
+
+
 def load_package_feed(spark: SparkSession, root: str) -> DataFrame:
     """Vendor A's assembled feed before conforming."""
     i = read_inputs(spark, root)
@@ -460,6 +467,12 @@ def diameter_percentiles_by_description(spark: SparkSession, root: str) -> DataF
     return reports.diameter_percentiles_by_description(tools(spark, root))
 
 
+def diameter_percentiles_by_description_mm(spark: SparkSession, root: str) -> DataFrame:
+    """The same in millimetres, so that groups of mixed units are comparable."""
+    found = reports.diameter_percentiles_by_description(tools(spark, root), in_mm=True)
+    return found.withColumnsRenamed({"p50": "p50_mm", "p90": "p90_mm"})
+
+
 def diameter_histogram_mm(spark: SparkSession, root: str, width: float = 5.0) -> DataFrame:
     """Rows per producer and millimetre diameter bucket."""
     return reports.diameter_histogram_mm(tools(spark, root), width)
