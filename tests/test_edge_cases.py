@@ -293,3 +293,49 @@ def test_unmatched_types_account_for_entries_without_a_picture(spark):
     missing = jobs.join_type_images(spark, data_dir("odd")).where("tool_type IS NOT NULL AND image_label IS NULL")
     want = {(r.tool_type, r["count"]) for r in missing.groupBy("tool_type").count().collect()}
     assert {tuple(r) for r in jobs.unmatched_tool_types(spark, data_dir("odd")).collect()} == want
+
+
+def test_an_odd_entry_costs_only_its_own_fields(spark):
+    # Made-up library texts with deliberate faults.
+    docs = spark.createDataFrame(
+        [("a", '{"data": [{"product-id": "1", "type": "drill", "geometry": {"DC": 1, "DC": 2}}, 5, null, "t",'
+               ' {"product-id": "2", "geometry": {"DC": 3.5}}]}'),
+         ("b", "{'data': []}"),
+         ("c", '{"data": ["line\nbreak"]}'),
+         ("d", '{"data": [NaN]}')],
+        schemas.LIBRARY_DOCUMENTS,
+    )
+    entries = library.project_nested(library.explode_entries(docs)).select("position", "product_id", "tool_type", "dc")
+    assert sorted(tuple(r) for r in entries.collect()) == [
+        (0, "1", "drill", None), (1, None, None, None), (2, None, None, None), (3, None, None, None), (4, "2", None, 3.5)]
+    good, bad = library.quarantine_documents(docs)
+    assert [r.doc_path for r in good.collect()] == ["a"]
+    assert {(r.doc_path, r.reason) for r in bad.collect()} == {("b", "not_json"), ("c", "not_json"), ("d", "not_json")}
+
+
+def test_compound_words_fit_their_parts(spark):
+    from toolmerge.operators.matching import fitting_words
+
+    types = spark.createDataFrame(
+        [("counter sink", "counter"), ("counter sink", "sink"), ("holder", "holder"), ("tap", "tap"), ("drillbit", "drillbit")],
+        "tool_type string, type_word string")
+    classes = spark.createDataFrame(
+        [("S", "countersink"), ("H", "toolholder"), ("D", "drill"), ("D", "bits"), ("T", "tape")], "id string, class_word string")
+    got = {(r.tool_type, r.id): (r.shared_words, r.shared_class_words) for r in fitting_words(types, classes).collect()}
+    assert got == {("counter sink", "S"): (["counter", "sink"], ["countersink"]),
+                   ("holder", "H"): (["holder"], ["toolholder"]),
+                   ("drillbit", "D"): (["drillbit"], ["drill"])}
+
+
+def test_checks_store_both_halves(spark, scratch):
+    from tests.conftest import data_dir
+    from toolmerge.plans import jobs
+    from toolmerge.sources.landing import read_table
+
+    root = data_dir("odd")
+    entries = library.explode_entries(read_table(spark, root, "library_documents")).count()
+    for job, total in ((jobs.validate_assortment_items, read_table(spark, root, "assortment_items").count()),
+                       (jobs.validate_library_entries, entries),
+                       (jobs.quarantine_bad_library_documents, read_table(spark, root, "library_documents").count())):
+        folder = f"{scratch}/{job.__name__}"
+        assert job(spark, root, folder).count() + spark.read.parquet(f"{folder}/passed").count() == total

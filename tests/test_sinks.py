@@ -25,6 +25,7 @@ def awkward_tools(spark):
         ("u,1", " 007 ", "", dt.datetime(2023, 11, 14, 22, 13, 20, 123456), '[A, "B"]', "line1\nline2", 1.1, None,
          image[0], "a b.jpg", "1.10", "vendor_a", '{"k":"v, \\"w\\""}'),
         (None, "", None, None, "", "", None, 2.5e-7, None, None, None, "vendor_b", None),
+        ("\\N", "\\\\N", None, None, "N", "\\N\n", None, None, None, None, "\\", "vendor_b", None),
         ("\\N-like", "x", "inches", dt.datetime(1970, 1, 1), "\t", " drill ", 0.1 + 0.2, 76.19999999999999, None, "", "", "vendor_b", "{}"),
     ]
     return spark.createDataFrame(rows, schemas.TOOLS)

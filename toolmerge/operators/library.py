@@ -1,9 +1,10 @@
 """Vendor B tool libraries: documents, entries, checks and newest entries.
 
 A document is one multi-line JSON text ``{"version": ..., "data": [...]}``.
-Entries are read as ``map<string, variant>`` so unknown fields survive into
-``additional_info`` without schema inference.  Each document is parsed in
-its own row, so the work spreads over documents; nothing is collected.
+Its entries are first read as raw texts and then parsed one by one as
+``map<string, variant>``, so unknown fields survive into ``additional_info``
+without schema inference, and an unreadable entry costs only its own fields.
+Each document is parsed in its own row; nothing is collected.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from toolmerge.functions import library as lib
 from toolmerge.schemas import LIBRARY_MAPPED_FIELDS
-from toolmerge.session import spread
 
-#: What a document is read as: the version as text, the entries open-ended.
-DOCUMENT_SCHEMA = "version string, data array<map<string, variant>>"
+#: What a document is read as: the version as text, every entry as its own JSON text.
+DOCUMENT_SCHEMA = "version string, data array<string>"
+
+#: Only texts that are JSON by the standard are read.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 #: Fields the tools table needs from an entry, with their JSON paths.
 CHECKED_FIELDS = [
@@ -33,32 +36,56 @@ def is_single_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one complete, valid JSON value.
 
     JSON readers stop after the first value, so the text is wrapped as
-    ``[text, marker]`` and the wrapper's second element is read: it is the
-    marker only when the text is one valid value with nothing after it (any
-    syntax error, extra value or early closing bracket hides or replaces it).
+    ``[text, marker]``: it has two elements, the marker last, only when the
+    text is one valid value with nothing after it (any syntax error, extra
+    value or early closing bracket hides or moves the marker).
     The marker is a hash of the text, so the text cannot forge it.
     """
     marker = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]"))
-    return F.coalesce(F.get_json_object(wrapped, "$[1]") == marker, F.lit(False))
+    elements = F.from_json(wrapped, "array<string>", STRICT_JSON)
+    return F.coalesce(F.array_position(elements, marker) == 2, F.lit(False))
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
-    """Add ``valid_json``, ``is_object``, ``version`` and ``data`` to each document."""
+    """Add ``valid_json``, ``is_object``, ``version`` and ``data`` to each document.
+
+    ``data`` holds the raw text of every element (NULL for a JSON null).
+    """
     text = F.col("doc_text")
-    valid = is_single_json_value(text)
-    is_object = valid & F.regexp_like(text, F.lit(r"^[\s]*\{"))
-    parsed = F.from_json(text, DOCUMENT_SCHEMA)
-    return spread(docs, "doc_path").select(
+    read = docs.select(
+        "doc_path",
+        "doc_text",
+        is_single_json_value(text).alias("valid_json"),
+        F.from_json(text, DOCUMENT_SCHEMA, STRICT_JSON).alias("_parsed"),
+    )
+    is_object = F.col("valid_json") & F.regexp_like(text, F.lit(r"^[\s]*\{"))
+    return read.select(
         "doc_path",
         "doc_text",
-        valid.alias("valid_json"),
+        "valid_json",
         is_object.alias("is_object"),
-        F.when(is_object, parsed.getField("version")).alias("version"),
-        F.when(is_object, parsed.getField("data")).alias("data"),
+        F.when(is_object, F.col("_parsed.version")).alias("version"),
+        F.when(is_object, F.col("_parsed.data")).alias("data"),
     )
 
 
+def parse_entry(raw: Column) -> Column:
+    """One entry's raw text as ``map<string, variant>``; NULL unless it is an object.
+
+    An entry that is no variant as a whole, such as one with a repeated key in
+    a nested object, is read field by field: only the unreadable field is left
+    as plain text.
+    """
+    whole = F.from_json(raw, "map<string, variant>", STRICT_JSON)
+    texts = F.from_json(raw, "map<string, string>", STRICT_JSON)
+    by_field = F.transform_values(
+        texts,
+        lambda _, v: F.coalesce(F.when(F.regexp_like(v, F.lit(r"^[\[{]")), F.try_parse_json(v)), v.cast("variant")),
+    )
+    return F.coalesce(whole, by_field)
+
+
 def scan_summary(docs: DataFrame) -> DataFrame:
     """One row per document: whether it parsed, its version and entry count."""
     parsed = parse_documents(docs)
@@ -93,15 +120,21 @@ def explode_entries(docs: DataFrame) -> DataFrame:
     """One row per element of each parsed document's ``data`` array.
 
     Columns ``doc_path``, ``position`` (0-based), ``doc_version`` and ``entry``
-    (the open-ended ``map<string, variant>``).  Unparsed documents and empty or
-    missing arrays give no rows; identical entries stay separate rows.
+    (the open-ended ``map<string, variant>``, NULL for an element that is no
+    object).  Unparsed documents and empty or missing arrays give no rows;
+    identical entries stay separate rows.
+
+    The outer explode keeps filters on the result above it, so that no
+    document is parsed a second time for a filter pushed to the scan.
     """
-    parsed = parse_documents(docs).where(F.col("data").isNotNull())
-    return parsed.select(
+    exploded = parse_documents(docs).select(
         "doc_path",
         F.col("version").alias("doc_version"),
-        F.posexplode("data").alias("position", "entry"),
-    ).select("doc_path", F.col("position").cast("int").alias("position"), "doc_version", "entry")
+        F.posexplode_outer(F.transform("data", parse_entry)).alias("position", "entry"),
+    )
+    return exploded.where(F.col("position").isNotNull()).select(
+        "doc_path", F.col("position").cast("int").alias("position"), "doc_version", "entry"
+    )
 
 
 def entry_columns(entry: Column) -> list[Column]:

@@ -1,12 +1,14 @@
 """Which vendor B tool types correspond to which vendor A generic classes.
 
 Types and classes are described by words: a type by its own text (``flat end
-mill``), a class by its English node and preferred names.  Candidate pairs
-are those sharing at least one lower-cased word, found by an equi-join on
-words between the distinct types and the distinct classes, never by pairing
-everything.  Each candidate is scored by word overlap (Jaccard) and by how
-much the two sides' millimetre diameter ranges overlap; all
-candidates are ranked, with their evidence.
+mill``), a class by its English node and preferred names.  Two lower-cased
+words fit when they are equal or one begins or ends the other, so ``counter
+sink`` finds ``countersink`` and ``holder`` finds ``toolholder``.  Candidate
+pairs have at least one fitting word; equi-joins of the words of one side with
+the word parts of the other find them, never a pairing of everything.  Each
+candidate is scored by the share of both sides' words that fit and by how much
+their millimetre diameter ranges overlap; all candidates are ranked, with
+their evidence.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from toolmerge.functions.units import to_millimetres
 #: Words too common in tool names to link two catalogs on their own.
 STOP_WORDS = ["and", "for", "with", "of", "the", "tool", "tools"]
 
+#: Letters that a word needs to fit as the beginning or end of a longer one.
+PART_LENGTH = 4
+
 
 def words(text: Column) -> Column:
     """Distinct lower-cased words of a text (letters and digits)."""
@@ -27,6 +32,32 @@ def words(text: Column) -> Column:
     return F.array_distinct(F.filter(found, lambda w: ~F.array_contains(F.array(*map(F.lit, STOP_WORDS)), w)))
 
 
+def parts(word: Column) -> Column:
+    """The word itself and its beginnings and ends of at least ``PART_LENGTH`` letters."""
+    n = F.length(word)
+    cuts = F.when(n > PART_LENGTH, F.sequence(F.lit(PART_LENGTH), n - 1)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(
+        F.concat(
+            F.array(word),
+            F.transform(cuts, lambda k: F.substring(word, F.lit(1), k)),
+            F.transform(cuts, lambda k: F.substring(word, n - k + 1, k)),
+        )
+    )
+
+
+def fitting_words(types: DataFrame, classes: DataFrame) -> DataFrame:
+    """For each type and class with fitting words: those words, as each side has them.
+
+    Takes ``(tool_type, type_word)`` and ``(id, class_word)`` rows.
+    """
+    inner = types.join(classes.withColumn("type_word", F.explode(parts(F.col("class_word")))), "type_word")
+    outer = classes.join(types.withColumn("class_word", F.explode(parts(F.col("type_word")))), "class_word")
+    return inner.unionByName(outer).groupBy("tool_type", "id").agg(
+        F.array_sort(F.collect_set("type_word")).alias("shared_words"),
+        F.array_sort(F.collect_set("class_word")).alias("shared_class_words"),
+    )
+
+
 def equivalent_types(
     entries: DataFrame, items: DataFrame, classes: DataFrame, facts: DataFrame
 ) -> DataFrame:
@@ -34,8 +65,8 @@ def equivalent_types(
 
     ``entries`` are typed library entries (``tool_type``, ``unit``, ``dc``);
     ``items`` complete assortment rows; ``facts`` product facts (by name).
-    Returns, per type, every class that shares a word, ranked by score, with
-    the shared words, word similarity, size overlap and supporting counts.  A
+    Returns, per type, every class with a fitting word, ranked by score, with
+    the type's fitting words, word similarity, size overlap and supporting counts.  A
     type that fits no class has one row without a class.
     """
     types = (
@@ -53,7 +84,8 @@ def equivalent_types(
         F.array_join(texts_in_language(F.col("node_name"), "eng"), " "),
         F.array_join(texts_in_language(F.col("preferred_name"), "eng"), " "),
     )
-    sized = items.join(facts.select("p21_file_name", "body_diameter"), "p21_file_name").select(
+    named = facts.where(F.col("p21_file_name") != "").select("p21_file_name", "body_diameter")
+    sized = items.join(named, "p21_file_name").select(
         "gtc_generic_class_id", "product_id", to_millimetres(F.col("body_diameter"), F.col("unit_system")).alias("d")
     )
     class_sizes = sized.groupBy(F.col("gtc_generic_class_id").alias("id")).agg(
@@ -63,15 +95,12 @@ def equivalent_types(
     )
     class_words = classes.select("id", names.alias("class_name"), words(names).alias("class_words"))
     class_words = class_words.join(class_sizes, "id", "left").fillna({"class_products": 0})
-    # Type facts ride along the word join (they depend on the type alone), so
-    # the library entries are aggregated once and not joined back.
-    type_cols = ["tool_type", "type_entries", "type_min_mm", "type_max_mm", "type_words"]
-    t_words = types.select(*type_cols, F.explode("type_words").alias("word"))
-    c_words = class_words.select("id", F.explode("class_words").alias("word"))
-    pairs = t_words.join(c_words, "word").select(*type_cols, "id").distinct()
-    scored = pairs.join(class_words, "id")
-    shared = F.array_intersect("type_words", "class_words")
-    union = F.array_union("type_words", "class_words")
+    pairs = fitting_words(
+        types.select("tool_type", F.explode("type_words").alias("type_word")),
+        class_words.select("id", F.explode("class_words").alias("class_word")),
+    )
+    scored = pairs.join(types, "tool_type").join(class_words, "id")
+    similarity = (F.size("shared_words") + F.size("shared_class_words")) / (F.size("type_words") + F.size("class_words"))
     overlap_lo = F.greatest("type_min_mm", "class_min_mm")
     overlap_hi = F.least("type_max_mm", "class_max_mm")
     span = F.greatest("type_max_mm", "class_max_mm") - F.least("type_min_mm", "class_min_mm")
@@ -79,15 +108,14 @@ def equivalent_types(
         F.when(span > 0, F.greatest(F.lit(0.0), overlap_hi - overlap_lo) / span).when(overlap_hi >= overlap_lo, 1.0),
         F.lit(0.0),
     )
-    jaccard = F.size(shared) / F.size(union)
     result = scored.select(
         "tool_type",
         F.col("id").alias("gtc_generic_class_id"),
         "class_name",
-        shared.alias("shared_words"),
-        jaccard.cast("double").alias("word_similarity"),
+        "shared_words",
+        similarity.cast("double").alias("word_similarity"),
         size_fit.cast("double").alias("size_overlap"),
-        (F.lit(0.8) * jaccard + F.lit(0.2) * size_fit).cast("double").alias("score"),
+        (F.lit(0.8) * similarity + F.lit(0.2) * size_fit).cast("double").alias("score"),
         "class_products",
     )
     w = Window.partitionBy("tool_type").orderBy(F.col("score").desc(), F.col("gtc_generic_class_id"))

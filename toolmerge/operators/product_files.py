@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from toolmerge.functions import p21
 from toolmerge.functions.timestamps import iso_utc
-from toolmerge.session import spread
 
 BODY_DIAMETER = "body diameter"
 BODY_LENGTH = "body length"
@@ -43,7 +42,7 @@ def _with_facts(files: DataFrame, *keep: str, exact: bool = False) -> DataFrame:
     """
     content = F.col("content")
     read_number = p21.any_number if exact else p21.plain_number
-    staged = spread(files, "path").select(
+    staged = files.select(
         *keep,
         p21.declared_file_name(content).alias("p21_file_name"),
         p21.picture_names(content).alias("picture_names"),
@@ -139,7 +138,7 @@ def numeric_properties(files: DataFrame, strict: bool = False) -> DataFrame:
     digits-and-dots rule when ``strict`` is set.
     """
     stmts = p21.statements(F.col("content"))
-    per_file = spread(files, "path").select("path", stmts.alias("stmts")).select(
+    per_file = files.select("path", stmts.alias("stmts")).select(
         "path",
         F.transform(
             F.filter("stmts", lambda s: F.regexp_like(s, F.lit(UNIT_STATEMENT))),
@@ -181,7 +180,7 @@ def stepped_tools(files: DataFrame) -> DataFrame:
         lambda s: F.regexp_like(s, F.lit(NUMERICAL_STATEMENT)) & (p21.first_quoted(s) == F.lit(BODY_DIAMETER)),
     )
     values = F.transform(diam, lambda s: p21.plain_number(p21.last_quoted(s)))
-    df = spread(files, "path").select(
+    df = files.select(
         "path",
         p21.declared_file_name(F.col("content")).alias("p21_file_name"),
         values.alias("diameters"),

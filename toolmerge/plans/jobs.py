@@ -50,6 +50,16 @@ def stored_tools(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.TOOLS)
 
 
+def _split(passing: DataFrame, failing: DataFrame, folder: str) -> DataFrame:
+    """Store both halves of a check below ``folder``; return the quarantined one.
+
+    Later jobs go on with ``<folder>/passed``, whose rows are unchanged.
+    """
+    write_parquet(passing, f"{folder}/passed")
+    write_parquet(failing, f"{folder}/quarantine")
+    return read_parquet(failing.sparkSession, f"{folder}/quarantine", failing.schema)
+
+
 # --- assortment -----------------------------------------------------------
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
@@ -77,12 +87,10 @@ def item_change_log(spark: SparkSession, root: str) -> DataFrame:
     return assortment.item_change_log(_t(spark, root, "assortment_items"))
 
 
-def validate_assortment_items(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Quarantine rows with missing, empty or unreadable item fields; return them."""
-    _, failing = assortment.validate_items(_t(spark, root, "assortment_items"))
-    target = quarantine or scratch_dir(spark, "quarantine-assortment")
-    write_parquet(failing, target)
-    return spark.read.parquet(target)
+def validate_assortment_items(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Quarantine rows with missing, empty or unreadable item fields; store the others as passed."""
+    passing, failing = assortment.validate_items(_t(spark, root, "assortment_items"))
+    return _split(passing, failing, folder or scratch_dir(spark, "checked-assortment"))
 
 
 def reshape_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -294,20 +302,16 @@ def latest_library_entries(spark: SparkSession, root: str) -> DataFrame:
     return library.project_nested(latest).select("product_id", "doc_path", "position", "last_modified_ms")
 
 
-def validate_library_entries(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Quarantine entries lacking fields the tools table needs; return them."""
-    _, failing = library.validate_entries(_entries(spark, root))
-    target = quarantine or scratch_dir(spark, "quarantine-entries")
-    write_parquet(failing, target)
-    return spark.read.parquet(target)
+def validate_library_entries(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Quarantine entries lacking fields the tools table needs; store the others as passed."""
+    passing, failing = library.validate_entries(_entries(spark, root))
+    return _split(passing, failing, folder or scratch_dir(spark, "checked-entries"))
 
 
-def quarantine_bad_library_documents(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Set aside library documents that cannot be read; return them."""
-    _, bad = library.quarantine_documents(_t(spark, root, "library_documents"))
-    target = quarantine or scratch_dir(spark, "quarantine-documents")
-    write_parquet(bad, target)
-    return spark.read.parquet(target)
+def quarantine_bad_library_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Set aside library documents that cannot be read; store the others as passed."""
+    good, bad = library.quarantine_documents(_t(spark, root, "library_documents"))
+    return _split(good, bad, folder or scratch_dir(spark, "checked-documents"))
 
 
 # --- joins and feeds --------------------------------------------------------

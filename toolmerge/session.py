@@ -70,24 +70,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write below the configured shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
-def spread(df, key: str):
-    """Spread a CPU-heavy input over all cores when its scan yields too few splits.
-
-    Parsing whole P21 texts or JSON documents costs far more per byte than
-    moving them, so an input read as fewer partitions than the cluster has
-    cores (one large Parquet row group, a few big documents) is hash
-    partitioned by its unique ``key``.  Inputs already split at least that
-    finely, as large data sets are, and streaming inputs pass unchanged.
-
-    Meant for DataFrames read straight from storage (scans with filters and
-    projections): counting the partitions of a plan that contains a shuffle
-    would run that shuffle first.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)

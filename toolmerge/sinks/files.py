@@ -3,8 +3,10 @@
 Writes fail when the target exists unless the caller asks otherwise.  CSV is
 header-less; its options are chosen so that NULL, ``""``, surrounding spaces,
 commas, quotes, newlines and timestamps survive a write and a read with the
-same options.  Nested columns are made CSV-safe first: a picture is written
-as its origin, other structs, arrays and maps as JSON text.
+same options.  NULL is written as ``\\N``; a text that reads so itself gets one
+more backslash, which reading takes off again.  Nested columns are made
+CSV-safe first: a picture is written as its origin, other structs, arrays and
+maps as JSON text.
 """
 
 from __future__ import annotations
@@ -76,11 +78,22 @@ def csv_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
+def _texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Apply one replacement to every text column."""
+    texts = {
+        f.name: F.regexp_replace(F.col(f.name), pattern, replacement)
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return df.select(*[texts[c].alias(c) if c in texts else F.col(c) for c in df.columns])
+
+
 def write_csv(df: DataFrame, uri: str, mode: str = "errorifexists") -> None:
     """Write header-less CSV part files at ``uri``; fails if it exists by default."""
-    csv_safe(df).write.mode(mode).options(**CSV_OPTIONS).csv(uri)
+    _texts(csv_safe(df), r"\A(\\+N)\z", r"\\$1").write.mode(mode).options(**CSV_OPTIONS).csv(uri)
 
 
 def read_csv(spark: SparkSession, uri: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` with the given (CSV-safe) schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(uri)
+    written = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(uri)
+    return _texts(written, r"\A\\(\\+N)\z", "$1")
