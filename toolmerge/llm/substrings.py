@@ -15,6 +15,8 @@ passage; all other starts under the node are covered.
 Before anything is sent, each task settles the nodes among its own documents:
 of a passage that millions of documents share, every task sends the starts in
 one document.  Word positions travel as packed byte planes, which compress well.
+Each subtree answers with a few packed rows, not one per document; a second,
+small exchange joins the answers about a document into runs of covered words.
 """
 
 from __future__ import annotations
@@ -113,20 +115,36 @@ def _first_documents(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.
     return order, ids > np.repeat(least, np.diff(np.append(heads, len(keys))))
 
 
-def _covers(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row per document with the packed starts of its covered windows."""
-    order = np.argsort(ids, kind="stable")
+def _by_owner(ids: np.ndarray, places: np.ndarray, owners: int) -> pa.Table:
+    """Covered windows packed into one row for each owner, which a document's id decides."""
+    owner = (mixed(ids.view(np.uint64)) % np.uint64(owners)).astype(np.int32)
+    order = np.lexsort((places, ids, owner))
     ids, places = ids[order], places[order]
-    heads = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else np.empty(0, np.int64)
-    bounds = np.append(heads, len(ids)).astype(np.int32) * 4
-    packed = pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(places.astype("<i4").tobytes())])
-    return pa.RecordBatch.from_arrays([pa.array(ids[heads]), packed], ["doc_id", "starts"])
-
-
-def covered_windows(docs: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, starts)``: windows of ``length`` words that a document with a smaller id also has.
-
-    ``starts`` packs word positions as 32-bit integers; a document may have several rows.
+    edges = np.searchsorted(owner[order], np.arange(owners + 1))
+    used = np.flatnonzero(np.diff(edges))
+    parts = [slice(edges[k], edges[k + 1]) for k in used]
+    steps = [_packed(np.diff(ids[part], prepend=np.int64(0))) for part in parts]
+    return pa.table({"owner": pa.array(used, pa.int32()), "ids": pa.array(steps, pa.binary()), "places": pa.array([_packed(places[part]) for part in parts], pa.binary())})
+
+
+def _spans(ids: np.ndarray, places: np.ndarray, length: int) -> pa.Table:
+    """One row per document with the runs of words that its covered windows form, as packed begins and ends."""
+    order = np.lexsort((places, ids))
+    ids, places = ids[order], places[order].astype(np.int64)
+    apart = np.concatenate([[True], (ids[1:] != ids[:-1]) | (places[1:] > places[:-1] + length)])
+    heads = np.flatnonzero(apart)
+    spans = np.column_stack([places[heads], places[np.append(heads[1:], len(ids)) - 1] + length]).astype("<i4")
+    ids = ids[heads]
+    firsts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    packed = [spans[i:j].tobytes() for i, j in zip(firsts, np.append(firsts[1:], len(ids)))]
+    return pa.table({"doc_id": pa.array(ids[firsts]), "spans": pa.array(packed, pa.binary())})
+
+
+def covered_words(docs: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, spans)``: words in windows of ``length`` that a document with a smaller id also has.
+
+    ``spans`` packs the begin and end of each run of such words as 32-bit
+    integers.  Documents without any have no row.
     """
     group, spread, groups = plan_groups(_counted(docs, length), _GROUP_SUFFIXES)
 
@@ -135,7 +153,7 @@ def covered_windows(docs: DataFrame, length: int) -> DataFrame:
             words, hashes, text, starts = _suffixes(batch, length)
             prefix = _prefixes(hashes, starts)
             keys = rolling_hashes(hashes, length)[starts]
-            ids = batch.column(0).to_numpy(zero_copy_only=False)[text[starts]].astype(np.int64)
+            ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)[text[starts]]
             places = (starts - words.first[text[starts]]).astype(np.uint32)
             target = group[prefix] + (mixed(keys) % spread[prefix].astype(np.uint64)).astype(np.int64)
             order, later = _first_documents(keys, ids)
@@ -155,11 +173,16 @@ def covered_windows(docs: DataFrame, length: int) -> DataFrame:
         ids, places = column("ids", np.int64), column("places", np.uint32)
         order, later = _first_documents(keys, ids)
         found = order[later]
-        done = _covers(np.concatenate([ids[found], column("done_ids", np.int64)]), np.concatenate([places[found], column("done_places", np.uint32)]))
-        return pa.Table.from_batches([done])
+        ids = np.concatenate([ids[found], column("done_ids", np.int64)])
+        return _by_owner(ids, np.concatenate([places[found], column("done_places", np.uint32)]), groups)
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids = np.concatenate([np.cumsum(_unpacked(v.as_py(), np.int64)) for v in table.column("ids")])
+        return _spans(ids, np.concatenate([_unpacked(v.as_py(), np.uint32) for v in table.column("places")]), length)
 
     parts = docs.mapInArrow(send, "group int, keys binary, ids binary, places binary, done_ids binary, done_places binary")
-    return parts.groupBy("group").applyInArrow(settle, "doc_id bigint, starts binary")
+    settled = parts.groupBy("group").applyInArrow(settle, "owner int, ids binary, places binary")
+    return settled.groupBy("owner").applyInArrow(gather, "doc_id bigint, spans binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -172,19 +195,18 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     its text get equal results.  Rows without an id lose nothing and cover nothing.
     """
     given = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    covers = covered_windows(given, length).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+    covers = covered_words(given, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text", _SLICE_BYTES):
             counts, removed, texts = [], [], []
-            for text, starts in zip(batch.column(1), batch.column(2)):
+            for text, spans in zip(batch.column(1), batch.column(2)):
                 words = (text.as_py() or "").encode("utf-8").split()
                 gone = np.zeros(len(words) + 1, np.int32)
-                if starts.is_valid:
-                    at = np.unique(np.frombuffer(b"".join(starts.as_py()), "<i4"))
-                    at = at[at + length <= len(words)]
-                    gone[at] += 1
-                    gone[at + length] -= 1
+                if spans.is_valid:
+                    edges = np.minimum(np.frombuffer(spans.as_py(), "<i4"), len(words))
+                    np.add.at(gone, edges[::2], 1)
+                    np.add.at(gone, edges[1::2], -1)
                     kept = np.flatnonzero(np.cumsum(gone)[:-1] == 0).tolist()
                     texts.append(b" ".join([words[k] for k in kept]).decode("utf-8"))
                     removed.append(len(words) - len(kept))
@@ -197,6 +219,6 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept_text"],
             )
 
-    return given.join(covers, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    return given.join(covers, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"
     )
