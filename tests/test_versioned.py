@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from toolmerge.session import checkpoint_root
-from toolmerge.sinks.versioned import VersionedTable, buckets_for_rows
+from toolmerge.sinks.versioned import VersionedTable
 
 SCHEMA = "k string, v long"
 
@@ -44,8 +44,16 @@ def test_touched_buckets_are_rewritten_and_others_kept(spark):
     assert again.buckets == 4 and rows(again) == expected and again.committed() == [0, 1, 2]
 
 
-def test_bucket_count_follows_size():
-    assert buckets_for_rows(0) == 1
-    assert buckets_for_rows(7093) == 1
-    assert buckets_for_rows(5_000_000) == 3
-    assert buckets_for_rows(10**13) == 4096
+def test_a_large_bucket_is_written_by_several_tasks(spark):
+    root = f"{checkpoint_root(spark)}/test-versioned-{uuid.uuid4().hex}"
+    t = VersionedTable(spark, root, spark.createDataFrame([], SCHEMA).schema, key=["k"], buckets=1)
+    df = spark.range(0, 200_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("k"), F.col("id").alias("v"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        t.commit(df, 0)
+    finally:
+        spark.conf.set(size, before)
+    assert t.read().select(F.input_file_name()).distinct().count() > 1
+    assert t.read().count() == 200_000

@@ -16,7 +16,8 @@ first step).  Each step:
    replaces every stored row of each affected ``(producer, product_id)``.
 
 All four tables are :class:`VersionedTable`\\ s numbered by step and bucketed
-by their key, so a step rewrites only the buckets it touches.  The tools
+by their key, so a step rewrites only the buckets it touches.  Stored tools rows
+name their picture; the pixels join when the table is read.  The tools
 table's commit log is the ledger of applied steps: a rerun skips committed
 steps, and a step stopped half-way is redone from the previous committed
 versions, so the result has no duplicate or lost rows.
@@ -32,12 +33,13 @@ from pyspark.sql import types as T
 
 from toolmerge import schemas
 from toolmerge.functions.library import text
+from toolmerge.operators import joins
 from toolmerge.operators.assortment import latest_items
 from toolmerge.operators.library import explode_entries, latest_entries
 from toolmerge.operators.product_files import newest_per_name, timed_facts
 from toolmerge.plans.feeds import conform_library, conform_package, library_feed, package_feed, union_catalogs
 from toolmerge.session import stored
-from toolmerge.sinks.versioned import VersionedTable, buckets_for_rows
+from toolmerge.sinks.versioned import VersionedTable
 from toolmerge.sources.landing import Inputs
 
 TIMED_FACTS = T.StructType(
@@ -62,6 +64,10 @@ ENTRIES = T.StructType(
     ]
 )
 
+#: The tools table as stored, with each picture's origin in place of the picture.
+STORED_TOOLS = T.StructType(
+    [T.StructField("image_origin", T.StringType()) if f.name == "image" else f for f in schemas.TOOLS.fields]
+)
 
 #: Deliveries that a store has already taken in.
 APPLIED = "kind string, file string, at timestamp"
@@ -83,7 +89,7 @@ class CatalogStore:
             items=VersionedTable(spark, f"{r}/newest_items", schemas.ASSORTMENT_ITEMS, ["product_id"], buckets),
             facts=VersionedTable(spark, f"{r}/newest_facts", TIMED_FACTS, ["p21_file_name"], buckets),
             entries=VersionedTable(spark, f"{r}/newest_entries", ENTRIES, ["product_id"], buckets),
-            tools=VersionedTable(spark, f"{r}/tools", schemas.TOOLS, ["producer", "product_id"], buckets),
+            tools=VersionedTable(spark, f"{r}/tools", STORED_TOOLS, ["producer", "product_id"], buckets),
         )
 
 
@@ -174,9 +180,9 @@ def apply_step(
     kept = store.tools.read(store.tools.latest(before=step), tool_buckets).join(
         affected, ["producer", "product_id"], "left_anti"
     )
-    parts = [kept, rows_a.select(*schemas.TOOLS_COLUMNS)]
+    parts = [kept, _without_pixels(rows_a)]
     if rows_b is not None:
-        parts.append(rows_b.select(*schemas.TOOLS_COLUMNS))
+        parts.append(_without_pixels(rows_b))
     store.tools.commit(union_catalogs(*parts), step, note, touched=tool_buckets)
     for df in (items, new_timed, entries, affected):
         if df is not None:
@@ -184,19 +190,16 @@ def apply_step(
 
 
 def refresh_catalog(
-    spark: SparkSession, inputs: Inputs, store_root: str, period: str = "year", buckets: int | None = None
+    spark: SparkSession, inputs: Inputs, store_root: str, period: str = "year", buckets: int = 4
 ) -> DataFrame:
-    """Apply every delivery not yet applied; return the stored tools table.
+    """Apply every delivery not yet applied; return the stored tools table with its pictures.
 
     Deliveries are known by file and time, so one that turns up late, in an
     earlier period or in a later run is applied like any other.
 
-    ``buckets`` splits each stored table by key hash; a step rewrites only the
-    buckets it touches.  By default it follows the assortment's size (about
-    two million rows per bucket); it must stay the same across reruns.
+    ``buckets`` splits each stored table by key hash when it is created; a step
+    rewrites only the buckets it touches.
     """
-    if buckets is None:
-        buckets = buckets_for_rows(inputs.assortment_items.count())
     store = CatalogStore.at(spark, store_root, buckets)
     ledger = f"{store_root.rstrip('/')}/applied_deliveries"
     _deliveries(inputs).limit(0).write.mode("append").parquet(ledger)  # so that it exists
@@ -223,7 +226,25 @@ def refresh_catalog(
         # Recorded last: a run that stops before this applies the step again, which changes nothing.
         _deliveries(part).write.mode("append").parquet(ledger)
         documents, step = None, step + 1
-    return store.tools.read()
+    return with_pictures(store.tools.read(), inputs)
+
+
+def _without_pixels(tools: DataFrame) -> DataFrame:
+    return tools.withColumn("image_origin", F.col("image.origin")).select(*STORED_TOOLS.fieldNames())
+
+
+def with_pictures(tools: DataFrame, inputs: Inputs) -> DataFrame:
+    """Stored tools rows with the pictures they name, found by vendor and origin."""
+
+    def folder(producer: str, pictures: DataFrame) -> DataFrame:
+        found = joins.decodable(pictures)
+        return found.select(F.lit(producer).alias("_producer"), F.col("origin").alias("_origin"), joins.image_struct().alias("image"))
+
+    pictures = folder(schemas.PACKAGE_PRODUCER, inputs.product_pictures).unionByName(
+        folder(schemas.LIBRARY_PRODUCER, inputs.library_images)
+    )
+    same = (tools["producer"] == pictures["_producer"]) & (tools["image_origin"] == pictures["_origin"])
+    return tools.join(pictures, same, "left").select(*schemas.TOOLS_COLUMNS)
 
 
 def _deliveries(inputs: Inputs) -> DataFrame:

@@ -12,8 +12,9 @@ A table with a ``key`` is split into ``buckets`` by a hash of the key.  A
 step then rewrites only the buckets its rows touch; a manifest per version
 records, for every bucket, which version holds its rows.  Without a key every
 step rewrites the whole table.  The manifest travels in the commit log's
-row, so committing is one data write plus one small append.  Choose the bucket count so a bucket holds
-roughly a gigabyte: a handful for small stores, thousands for very large ones.
+row, so committing is one data write plus one small append.  The bucket count is
+set when the table is created and decides only how finely steps rewrite it: a
+large bucket is written by several tasks.
 """
 
 from __future__ import annotations
@@ -39,11 +40,6 @@ _BUCKET = "_bucket"
 _LIVE = "_live"
 
 
-def buckets_for_rows(rows: int, rows_per_bucket: int = 2_000_000, most: int = 4096) -> int:
-    """A bucket count giving buckets of about ``rows_per_bucket`` rows."""
-    return max(1, min(most, -(-int(rows) // rows_per_bucket)))
-
-
 class VersionedTable:
     """Numbered versions of one table below ``root``.
 
@@ -115,7 +111,7 @@ class VersionedTable:
 
     def buckets_of(self, df: DataFrame, *key_columns: Column) -> list[int]:
         """The distinct buckets that rows of ``df`` fall in (at most ``buckets`` numbers)."""
-        if not self.key or self.buckets == 1:
+        if not self.key:
             return [0]
         return sorted(r[0] for r in df.select(self.bucket_of(*key_columns).alias("b")).distinct().collect())
 
@@ -166,9 +162,8 @@ class VersionedTable:
         rows = rows.withColumn(_BUCKET, self.bucket_of() if self.key else F.lit(0))
         markers = self.spark.createDataFrame([(b, False) for b in changed], f"{_BUCKET} int, {_LIVE} boolean")
         rows = rows.unionByName(markers, allowMissingColumns=True)
-        if self.buckets > 1:
-            # One writer per bucket, so each bucket of a version is one set of files.
-            rows = rows.repartition(_BUCKET)
+        # Brings a bucket's rows together, and splits large buckets over several writers by their size.
+        rows = rows.hint("rebalance", F.col(_BUCKET))
         rows.write.mode("overwrite").partitionBy(_BUCKET).parquet(target)
         previous = self.latest(before=version)
         manifest = self._manifest(previous) if previous is not None else {}
