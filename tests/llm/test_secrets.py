@@ -66,3 +66,11 @@ def test_random_keys_are_found_and_harmless_runs_allowed(corpus):
     assert masked[0] == "the key [secret] was here" and masked[6] == "[secret] and [secret]"
     assert {i: masked[i] for i in range(1, 6)} == {i: texts[i] for i in range(1, 6)}
     assert secrets.find_secrets(corpus([])).count() == 0
+
+
+def test_a_key_joined_to_a_hex_run_is_found_and_masked(corpus):
+    digits, key = "0123456789abcdef0123456789abcdef01234567", "qT7zR2mXv9Kp4LsW8nBd3HfJ"  # made up for this test
+    docs = corpus([f"see {digits}_{key} here", f"see {digits} here"])
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in secrets.find_secrets(docs).collect()}
+    assert found == {0: [("hex", 4, 44), ("entropy", 4, 69)], 1: [("hex", 4, 44)]}
+    assert {r.text for r in secrets.redact(docs).collect()} == {"see [secret] here"}

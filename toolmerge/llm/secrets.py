@@ -110,8 +110,8 @@ def secret_spans(text: Column, limits: EntropyLimits = EntropyLimits()) -> Colum
     """All secrets of a text as an array of ``(start, kind_order, kind, end)``, in text order.
 
     Kinds are ``assign``, ``access``, ``hex`` and ``entropy``.  For ``assign``
-    the span covers the whole assignment.  Entropy spans are added only where
-    no other span lies.  NULL has none.
+    the span covers the whole assignment.  Entropy spans are added unless
+    the others cover them fully, so they may overlap.  NULL has none.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -132,8 +132,13 @@ def secret_spans(text: Column, limits: EntropyLimits = EntropyLimits()) -> Colum
         return F.when(plausible, window_entropy(value, limits.window) >= bits).otherwise(F.lit(False))
 
     added = spans(CANDIDATE, "entropy", 3, random)
-    apart = lambda known: F.filter(added, lambda a: ~F.exists(known, lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"])))
-    return _let(base, lambda known: F.array_sort(F.concat(known, apart(known)))).cast(_SPAN)
+
+    def covered(a: Column, known: Column) -> Column:
+        """Whether the sorted spans leave nothing of ``a``."""
+        reach = lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at)
+        return F.aggregate(known, a["start"], reach) >= a["end"]
+
+    return _let(F.array_sort(base), lambda known: F.array_sort(F.concat(known, F.filter(added, lambda a: ~covered(a, known))))).cast(_SPAN)
 
 
 def find_secrets(docs: DataFrame, limits: EntropyLimits = EntropyLimits(), text_column: str = "text") -> DataFrame:
