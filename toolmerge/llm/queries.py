@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolmerge.llm import context_tree, decontamination, html_text, packing, quality, roles, secrets, simhash, substrings
+from toolmerge.llm import (
+    context_tree, decontamination, filter_audit, html_text, packing, quality, roles, secrets, sharding, simhash, substrings,
+)
 
 
 def tokenizer_file() -> str:
@@ -96,3 +98,21 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def repaired_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation with a legal order of turns, rendered as chat markup."""
     return roles.repair_conversations(_table(spark, root, "conversations"))
+
+
+def sharded_documents(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
+    """The shard of each document and its place there; shards are nearly equal in bytes and keep copies together."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    placed = sharding.with_shard(docs, shards)
+    rows = placed.select(
+        "doc_id", sharding.document_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "shard"
+    )
+    return sharding.number_rows(rows).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five document filters removes at each step of every order, per language."""
+    sets = filter_audit.failure_sets(_table(spark, root, "documents"), _table(spark, root, "labels"))
+    return filter_audit.audit(sets, "ABCDE", {"good": "good_lost", "toxic": "toxic_lost"})
