@@ -111,7 +111,9 @@ def close_words(vocabulary: DataFrame, symbols: int = 8) -> DataFrame:
 
     given = vocabulary.select("word", F.col("n").cast("bigint"))
     known = given.mapInArrow(reduce, "key bigint, word string, n bigint").select("key", F.struct("word", "n").alias("b"))
-    sought = given.mapInArrow(generate, "key bigint, same boolean, word string, n bigint").select("key", "same", F.struct("word", "n").alias("a"))
+    # A word makes some forty rows, so the words are dealt over as many tasks as those rows will be.
+    spread = given.repartition(int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
+    sought = spread.mapInArrow(generate, "key bigint, same boolean, word string, n bigint").select("key", "same", F.struct("word", "n").alias("a"))
     once = ~F.col("same") | (F.col("a.word") < F.col("b.word"))
     return sought.join(known, "key").where(once & (F.levenshtein("a.word", "b.word", 1) == 1)).select("a", "b")
 
