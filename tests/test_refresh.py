@@ -19,13 +19,14 @@ from toolmerge.session import checkpoint_root
 from toolmerge.sources.landing import read_inputs
 
 
-def expected_tools(inputs):
+def expected_tools(inputs, entries=None):
+    entries = latest_entries(explode_entries(inputs.library_documents)) if entries is None else entries
     facts = latest_product_facts(inputs.product_files)
     a = conform_package(
         package_feed(latest_items(inputs.assortment_items), inputs.gtc_classes, None, inputs.product_pictures,
                      facts=facts.select("path", "p21_file_name", "picture_names", "body_diameter", "body_length"))
     )
-    b = conform_library(library_feed(None, inputs.library_images, entries=latest_entries(explode_entries(inputs.library_documents))))
+    b = conform_library(library_feed(None, inputs.library_images, entries=entries))
     return union_catalogs(a, b).select(*schemas.TOOLS_COLUMNS)
 
 

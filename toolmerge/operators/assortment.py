@@ -40,6 +40,16 @@ def _text_order(columns: list[str]) -> list[Column]:
     return [F.col(c).cast("string").asc_nulls_first() for c in columns]
 
 
+def version_order(items: DataFrame) -> Column:
+    """A key that is greatest for a product's newest row; see :func:`latest_items`."""
+    return F.struct(
+        change_time(items).alias("changed"),
+        F.col("delivered_at"),
+        F.col("source_file"),
+        *[reversed_text(F.col(c).cast("string")).alias(f"_{c}") for c in ALL_COLUMNS],
+    )
+
+
 def latest_items(items: DataFrame) -> DataFrame:
     """The newest version of each product, whatever order deliveries arrived in.
 
@@ -49,14 +59,8 @@ def latest_items(items: DataFrame) -> DataFrame:
     aggregate per product applies this rule and combines map-side, so a
     product with very many rows never lands whole in one task.
     """
-    key = F.struct(
-        change_time(items).alias("changed"),
-        F.col("delivered_at"),
-        F.col("source_file"),
-        *[reversed_text(F.col(c).cast("string")).alias(f"_{c}") for c in ALL_COLUMNS],
-    )
     row = F.struct(*[F.col(c) for c in ALL_COLUMNS])
-    picked = items.groupBy("product_id").agg(F.max_by(row, key).alias("_row"))
+    picked = items.groupBy("product_id").agg(F.max_by(row, version_order(items)).alias("_row"))
     return picked.select(*[F.col("_row").getField(c).alias(c) for c in ALL_COLUMNS])
 
 

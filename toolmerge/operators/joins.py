@@ -35,14 +35,15 @@ def image_struct() -> Column:
     )
 
 
-def class_names(classes: DataFrame, language: str = "eng") -> DataFrame:
-    """Classes with their names in one language, ready to attach to items."""
+def class_names(classes: DataFrame, language: str = "eng", *keep: str) -> DataFrame:
+    """Classes with their names in one language and the columns ``keep``, ready to attach to items."""
     return classes.select(
         "id",
         "parent_id",
         F.col("modified_date").alias("class_modified"),
         texts_in_language(F.col("node_name"), language).alias("node_names"),
         texts_in_language(F.col("preferred_name"), language).alias("preferred_names"),
+        *keep,
     )
 
 

@@ -124,13 +124,18 @@ def explode_entries(docs: DataFrame) -> DataFrame:
     object).  Unparsed documents and empty or missing arrays give no rows;
     identical entries stay separate rows.
 
+    The elements keep their JSON type, so a text that looks like an object
+    stays a text.  Only a document with a repeated key is read element by element.
+
     The outer explode keeps filters on the result above it, so that no
     document is parsed a second time for a filter pushed to the scan.
     """
+    typed = F.from_json("doc_text", "data array<variant>", STRICT_JSON).getField("data")
+    whole = F.transform(typed, lambda e: F.try_variant_get(e, "$", "map<string, variant>"))
     exploded = parse_documents(docs).select(
         "doc_path",
         F.col("version").alias("doc_version"),
-        F.posexplode_outer(F.transform("data", parse_entry)).alias("position", "entry"),
+        F.posexplode_outer(F.when(F.col("data").isNotNull(), F.coalesce(whole, F.transform("data", parse_entry)))).alias("position", "entry"),
     )
     return exploded.where(F.col("position").isNotNull()).select(
         "doc_path", F.col("position").cast("int").alias("position"), "doc_version", "entry"
@@ -186,6 +191,12 @@ def validate_entries(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passing, failing
 
 
+def entry_order() -> Column:
+    """A key that is greatest for a product's newest entry; see :func:`latest_entries`."""
+    modified = lib.nested(F.col("entry"), "holder", "$.last_modified", "bigint")
+    return F.struct(modified.alias("modified"), F.col("doc_path"), F.col("position"))
+
+
 def latest_entries(entries: DataFrame) -> DataFrame:
     """The newest entry of each product across all documents.
 
@@ -199,6 +210,5 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     keyed = entries.withColumn("_pid", lib.text(F.col("entry"), "product-id")).where(
         F.col("_pid").isNotNull() & (F.col("_pid") != F.lit(""))
     )
-    key = F.struct(lib.nested(F.col("entry"), "holder", "$.last_modified", "bigint"), F.col("doc_path"), F.col("position"))
-    picked = keyed.groupBy("_pid").agg(F.max_by(F.struct(*[F.col(c) for c in columns]), key).alias("_row"))
+    picked = keyed.groupBy("_pid").agg(F.max_by(F.struct(*[F.col(c) for c in columns]), entry_order()).alias("_row"))
     return picked.select(*[F.col("_row").getField(c).alias(c) for c in columns])

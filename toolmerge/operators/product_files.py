@@ -6,7 +6,7 @@ projection; only the newest-issue selection groups by declared name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toolmerge.functions import p21
@@ -90,20 +90,25 @@ def labelled_value(files: DataFrame, label: str, value_name: str) -> DataFrame:
     )
 
 
-def timed_facts(files: DataFrame) -> DataFrame:
-    """Facts of files with a declared name, with the times that order re-issues.
+def timed_facts(files: DataFrame, *keep: str) -> DataFrame:
+    """Facts of files with a declared name, with the times that order re-issues and the columns ``keep``.
 
     ``file_time`` is the header's time stamp read as UTC (NULL when absent or
     unreadable); ``modified_at`` the file's modification time.
     """
     stamped = files.select(
-        "path", "modified_at", "content",
+        "path", "modified_at", "content", *keep,
         iso_utc(p21.declared_time_stamp(F.col("content"))).alias("file_time"),
     )
-    facts = _with_facts(stamped, "path", "modified_at", "file_time")
+    facts = _with_facts(stamped, "path", "modified_at", "file_time", *keep)
     return facts.where(F.col("p21_file_name") != F.lit(""))
 
 
+def issue_order() -> Column:
+    """A key that is greatest for a name's newest file; see :func:`newest_per_name`."""
+    return F.struct("file_time", "modified_at", "path")
+
+
 def newest_per_name(timed: DataFrame) -> DataFrame:
     """The newest issue per declared name among :func:`timed_facts` rows.
 
@@ -112,9 +117,8 @@ def newest_per_name(timed: DataFrame) -> DataFrame:
     name picks it, combining map-side.
     """
     columns = timed.columns
-    key = F.struct(F.col("file_time"), F.col("modified_at"), F.col("path"))
     picked = timed.groupBy(F.col("p21_file_name").alias("_name")).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), key).alias("_row")
+        F.max_by(F.struct(*[F.col(c) for c in columns]), issue_order()).alias("_row")
     )
     return picked.select(*[F.col("_row").getField(c).alias(c) for c in columns])
 
@@ -129,8 +133,10 @@ def latest_product_facts(files: DataFrame) -> DataFrame:
     )
 
 
-def numeric_properties(files: DataFrame, strict: bool = False) -> DataFrame:
-    """Every ``NUMERICAL_VALUE`` statement of every file, one row each.
+def numeric_properties(files: DataFrame, strict: bool = False, *keep: str) -> DataFrame:
+    """Every ``NUMERICAL_VALUE`` statement of every file, one row each, with the columns ``keep``.
+
+    ``keep`` may name ``position``, the statement's place among those of its file.
 
     ``unit`` resolves the third argument against the file's own ``UNIT``
     statements, looked up inside the file's row, so no shuffle is needed.
@@ -149,8 +155,9 @@ def numeric_properties(files: DataFrame, strict: bool = False) -> DataFrame:
         ).alias("units"),
         F.filter("stmts", lambda s: F.regexp_like(s, F.lit(NUMERICAL_STATEMENT))).alias("values"),
     )
-    exploded = per_file.select("path", "units", F.explode("values").alias("s")).select(
+    exploded = per_file.select("path", "units", F.posexplode("values").alias("position", "s")).select(
         "path",
+        "position",
         "units",
         F.regexp_extract("s", ENTITY, 1).cast("bigint").alias("entity"),
         F.regexp_extract_all("s", F.lit(p21.QUOTED), 1).alias("quoted"),
@@ -167,6 +174,7 @@ def numeric_properties(files: DataFrame, strict: bool = False) -> DataFrame:
         F.get("quoted", 0).alias("label"),
         unit.alias("unit"),
         F.get("quoted", F.size("quoted") - 1).alias("value_text"),
+        *keep,
     )
     return out.withColumn("value", reader(F.col("value_text")))
 

@@ -9,6 +9,7 @@ type.  Both are projected in one ``select`` each and stacked by name.
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,8 +67,10 @@ def library_feed(documents: DataFrame, images: DataFrame, entries: DataFrame | N
     return matched.select(*LIBRARY_FEED_COLUMNS[:-1], F.col("image_label").alias("image_name"), "entry")
 
 
-def conform_package(feed: DataFrame, producer: str = PACKAGE_PRODUCER, plain_class: bool = False) -> DataFrame:
-    """Vendor A's feed as ``tools`` rows.
+def conform_package(
+    feed: DataFrame, producer: str = PACKAGE_PRODUCER, plain_class: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Vendor A's feed as ``tools`` rows, with the columns of the feed named in ``keep`` after them.
 
     ``parent_class`` is ``[A, B]`` (``plain_class`` drops the brackets) and
     ``description`` the names without brackets; ``additional_info`` packs the
@@ -91,11 +94,12 @@ def conform_package(feed: DataFrame, producer: str = PACKAGE_PRODUCER, plain_cla
         F.col("gtc_generic_version").alias("version"),
         F.lit(producer).alias("producer"),
         info.alias("additional_info"),
+        *keep,
     )
 
 
-def conform_library(feed: DataFrame, producer: str = LIBRARY_PRODUCER) -> DataFrame:
-    """Vendor B's feed as ``tools`` rows; sizes stay in the entry's own unit."""
+def conform_library(feed: DataFrame, producer: str = LIBRARY_PRODUCER, keep: Sequence[str] = ()) -> DataFrame:
+    """Vendor B's feed as ``tools`` rows, with the columns in ``keep``; sizes stay in the entry's own unit."""
     entry = F.col("entry")
     return feed.select(
         text(entry, "product-link").alias("file_url"),
@@ -111,6 +115,7 @@ def conform_library(feed: DataFrame, producer: str = LIBRARY_PRODUCER) -> DataFr
         "version",
         F.lit(producer).alias("producer"),
         residual_json(entry).alias("additional_info"),
+        *keep,
     )
 
 

@@ -99,6 +99,15 @@ LIBRARY_DOCUMENTS = T.StructType(
     ]
 )
 
+#: When one row of a table without a time of its own arrived; ``ref`` is the row's first column.
+ARRIVALS = T.StructType(
+    [
+        T.StructField("ref", T.StringType()),
+        T.StructField("source_table", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
 #: Landed tables by name.
 LANDING = {
     "assortment_items": ASSORTMENT_ITEMS,

@@ -36,3 +36,8 @@ class Inputs:
 def read_inputs(spark: SparkSession, root: str) -> Inputs:
     """All six landed tables below ``root``."""
     return Inputs(**{name: read_table(spark, root, name) for name in schemas.LANDING})
+
+
+def read_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """When the rows of classes, pictures and tool libraries arrived."""
+    return spark.read.schema(schemas.ARRIVALS).parquet(f"{root.rstrip('/')}/arrivals.parquet")
