@@ -42,35 +42,30 @@ def test_refresh_equals_build_over_newest_inputs_and_reruns_are_no_ops(spark):
     assert again.count() == got.count()
 
 
-def test_refresh_redoes_a_step_that_stopped_before_its_commit(spark):
+def new_root(spark):
+    return f"{checkpoint_root(spark)}/test-refresh-{uuid.uuid4().hex}"
+
+
+def test_refresh_redoes_a_step_that_stopped_half_way(spark):
     inputs = read_inputs(spark, data_dir("odd"))
-    store_root = f"{checkpoint_root(spark)}/test-refresh-{uuid.uuid4().hex}"
-    full = refresh_catalog(spark, inputs, store_root, period="year")
-    store = CatalogStore.at(spark, store_root)
-    last = store.tools.committed()[-1]
-    # A second store whose last step wrote its tables but never reached the tools commit.
-    partial_root = f"{checkpoint_root(spark)}/test-refresh-{uuid.uuid4().hex}"
-    partial = CatalogStore.at(spark, partial_root)
-    for name in ("items", "facts", "entries", "tools"):
-        source, target = getattr(store, name), getattr(partial, name)
-        for v in source.committed():
-            if v < last:
-                target.commit(source.read(v), v)
-    partial.items.commit(store.items.read(last).where(F.lit(False)), last)
-    resumed = refresh_catalog(spark, inputs, partial_root, period="year")
-    assert_same(spark_rows(resumed, schemas.TOOLS_COLUMNS), spark_rows(full, schemas.TOOLS_COLUMNS))
+    root = new_root(spark)
+    early = dataclasses.replace(inputs, assortment_items=inputs.assortment_items.where(F.year("delivered_at") < 2023))
+    refresh_catalog(spark, early, root)
+    # The next run stopped after its first table.
+    CatalogStore.at(spark, root).items.commit(latest_items(inputs.assortment_items), 1)
+    resumed = refresh_catalog(spark, inputs, root)
+    assert_same(spark_rows(resumed, schemas.TOOLS_COLUMNS), spark_rows(expected_tools(inputs), schemas.TOOLS_COLUMNS))
 
 
-def test_deliveries_of_later_runs_and_earlier_years_are_applied(spark):
+def test_any_split_of_all_inputs_gives_the_same_table(spark):
+    """Every kind of input arrives in part with a later run, also rows of earlier years."""
     inputs = read_inputs(spark, data_dir("odd"))
-    store_root = f"{checkpoint_root(spark)}/test-refresh-{uuid.uuid4().hex}"
-    late = lambda column: F.pmod(F.xxhash64(column), F.lit(3)) == 0
-    first = dataclasses.replace(
-        inputs,
-        assortment_items=inputs.assortment_items.where(~late("source_file") & (F.year("delivered_at") > 2021)),
-        product_files=inputs.product_files.where(~late("path")),
-        library_documents=inputs.library_documents.where(~late("doc_path")),
-    )
-    refresh_catalog(spark, first, store_root)
-    got = refresh_catalog(spark, inputs, store_root)
-    assert_same(spark_rows(got, schemas.TOOLS_COLUMNS), spark_rows(expected_tools(inputs), schemas.TOOLS_COLUMNS))
+    keys = {"assortment_items": "source_file", "product_files": "path", "library_documents": "doc_path", "gtc_classes": "id",
+            "product_pictures": "origin", "library_images": "origin"}
+    want = spark_rows(expected_tools(inputs), schemas.TOOLS_COLUMNS)
+    for seed, period in ((1, None), (2, "year")):
+        root = new_root(spark)
+        for run in range(3):
+            arrived = {n: getattr(inputs, n).where(F.pmod(F.xxhash64(F.col(k), F.lit(seed)), F.lit(3)) <= run) for n, k in keys.items()}
+            got = refresh_catalog(spark, dataclasses.replace(inputs, **arrived), root, period)
+        assert_same(spark_rows(got, schemas.TOOLS_COLUMNS), want)

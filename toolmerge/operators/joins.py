@@ -35,6 +35,11 @@ def image_struct() -> Column:
     )
 
 
+def bare_image(origin: Column) -> Column:
+    """The image struct of a picture known by its origin alone; NULL without one."""
+    return F.when(origin.isNotNull(), F.struct(origin.alias("origin")))
+
+
 def class_names(classes: DataFrame, language: str = "eng", *keep: str) -> DataFrame:
     """Classes with their names in one language and the columns ``keep``, ready to attach to items."""
     return classes.select(
@@ -130,20 +135,23 @@ def label_fragments(images: DataFrame) -> DataFrame:
     return labels.select(F.explode(substrings(F.col("image_label"))).alias("_fragment"), "image_label", "_origin")
 
 
-def attach_type_pictures(entries: DataFrame, images: DataFrame, best_only: bool = False) -> DataFrame:
+def attach_type_pictures(entries: DataFrame, images: DataFrame, best_only: bool = False, pixels: bool = True) -> DataFrame:
     """Each library entry with every picture whose label contains its ``tool_type``.
 
     "Label contains type" is the equi-join ``tool_type = fragment`` against
     the labels' substrings; a NULL type matches nothing and ``""`` matches
     every label.  Pixels are attached afterwards by the picture's origin.
     ``best_only`` keeps, per type, only the shortest matching label (ties by
-    text), so an entry gets at most one picture.
+    text), so an entry gets at most one picture.  Without ``pixels`` the
+    ``image`` holds only the origin.
     """
     fragments = label_fragments(images)
     if best_only:
         w = Window.partitionBy("_fragment").orderBy(F.length("image_label"), F.col("image_label"), F.col("_origin"))
         fragments = fragments.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
     matched = entries.join(fragments, entries["tool_type"] == fragments["_fragment"], "left").drop("_fragment")
-    pixels = decodable(images).select(F.col("origin").alias("_px_origin"), image_struct().alias("image"))
-    with_pixels = matched.join(pixels, matched["_origin"] == pixels["_px_origin"], "left")
+    if not pixels:
+        return matched.withColumn("image", bare_image(F.col("_origin"))).drop("_origin")
+    pictures = decodable(images).select(F.col("origin").alias("_px_origin"), image_struct().alias("image"))
+    with_pixels = matched.join(pictures, matched["_origin"] == pictures["_px_origin"], "left")
     return with_pixels.drop("_origin", "_px_origin")

@@ -227,17 +227,12 @@ def tool_row_fanout(tools: DataFrame) -> DataFrame:
 
     Two combined aggregates instead of several distinct counts: rows are first
     counted per (product, whole-row digest), then per product.  The digest
-    is a SHA-256 over the row's JSON with the picture bytes replaced by their
-    own digest, so no pixel data is shuffled.  A product's distinct rows are
+    is a SHA-256 over the row's JSON with the picture named by its origin, so no
+    pixels are read.  A product's distinct rows are
     few (files x pictures), so the small sets of picture names and dates
     collected per product stay small.
     """
-    image = F.col("image")
-    row = F.struct(
-        *[F.col(c) for c in TOOLS_COLUMNS if c != "image"],
-        image.dropFields("data").alias("image_meta"),
-        F.sha2(image.getField("data"), 256).alias("image_digest"),
-    )
+    row = F.struct(*[F.col(c) for c in TOOLS_COLUMNS if c != "image"], F.col("image.origin").alias("origin"))
     per_row = (
         tools.where(F.col("product_id").isNotNull())
         .select("producer", "product_id", "image_name", "modified_date", F.sha2(F.to_json(row), 256).alias("_digest"))

@@ -34,9 +34,12 @@ LIBRARY_FEED_COLUMNS = ["doc_path", "position", "version", "product_id", "tool_t
 
 
 def package_feed(
-    items: DataFrame, classes: DataFrame, files: DataFrame, pictures: DataFrame, facts: DataFrame | None = None
+    items: DataFrame, classes: DataFrame, files: DataFrame, pictures: DataFrame, facts: DataFrame | None = None, pixels: bool = True
 ) -> DataFrame:
-    """Vendor A's assembled feed, one row per item x file x picture (or none)."""
+    """Vendor A's assembled feed, one row per item x file x picture (or none).
+
+    Without ``pixels`` the ``image`` holds only the picture's origin and no picture is read.
+    """
     facts = product_facts(files) if facts is None else facts
     with_class = joins.attach_classes(complete_items(items), classes)
     # Files without a name clause declare "" and match no item, so they are
@@ -46,12 +49,16 @@ def package_feed(
         "path", "p21_file_name", "body_diameter", "body_length", "image_origin", "image_name"
     )
     joined = with_class.join(matched, "p21_file_name", "left")
+    if not pixels:
+        return joined.withColumn("image", joins.bare_image(F.col("image_origin"))).select(*PACKAGE_FEED_COLUMNS)
     return joins.attach_pixels(joined, pictures).select(*PACKAGE_FEED_COLUMNS)
 
 
-def library_feed(documents: DataFrame, images: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+def library_feed(documents: DataFrame, images: DataFrame, entries: DataFrame | None = None, pixels: bool = True) -> DataFrame:
     """Vendor B's assembled feed, one row per entry x matching type picture (or none).
 
+    Without ``pixels`` the ``image`` holds only the picture's origin.
+
     Keeps the open-ended ``entry`` map beside the listed columns for conforming.
     """
     entries = explode_entries(documents) if entries is None else entries
@@ -63,7 +70,7 @@ def library_feed(documents: DataFrame, images: DataFrame, entries: DataFrame | N
         text(F.col("entry"), "type").alias("tool_type"),
         "entry",
     )
-    matched = joins.attach_type_pictures(typed, images)
+    matched = joins.attach_type_pictures(typed, images, pixels=pixels)
     return matched.select(*LIBRARY_FEED_COLUMNS[:-1], F.col("image_label").alias("image_name"), "entry")
 
 
@@ -127,12 +134,12 @@ def union_catalogs(*feeds: DataFrame) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b), feeds)
 
 
-def build_tools(inputs: Inputs) -> DataFrame:
-    """The unified tools table from the six inputs."""
+def build_tools(inputs: Inputs, pixels: bool = True) -> DataFrame:
+    """The unified tools table from the six inputs; without ``pixels`` each ``image`` is only named by its origin."""
     a = conform_package(
-        package_feed(inputs.assortment_items, inputs.gtc_classes, inputs.product_files, inputs.product_pictures)
+        package_feed(inputs.assortment_items, inputs.gtc_classes, inputs.product_files, inputs.product_pictures, pixels=pixels)
     )
-    b = conform_library(library_feed(inputs.library_documents, inputs.library_images))
+    b = conform_library(library_feed(inputs.library_documents, inputs.library_images, pixels=pixels))
     return union_catalogs(a, b).select(*TOOLS_COLUMNS)
 
 

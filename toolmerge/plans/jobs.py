@@ -41,6 +41,11 @@ def tools(spark: SparkSession, root: str) -> DataFrame:
     return feeds.build_tools(read_inputs(spark, root))
 
 
+def lean_tools(spark: SparkSession, root: str) -> DataFrame:
+    """The same rows with only the origin in ``image``, for reports: no picture is read."""
+    return feeds.build_tools(read_inputs(spark, root), pixels=False)
+
+
 def stored_tools(spark: SparkSession, path: str) -> DataFrame:
     """A tools table stored by :func:`catalog_end_to_end` or :func:`sink_parquet`.
 
@@ -438,94 +443,94 @@ def equivalent_tools_across_vendors(spark: SparkSession, root: str) -> DataFrame
 
 def diameter_range_by_description(spark: SparkSession, root: str) -> DataFrame:
     """Diameter range and tool count per description."""
-    return reports.diameter_range_by_description(tools(spark, root))
+    return reports.diameter_range_by_description(lean_tools(spark, root))
 
 
 def diameter_avg_by_description(spark: SparkSession, root: str) -> DataFrame:
     """Diameter range, average and tool count per description."""
-    return reports.diameter_range_by_description(tools(spark, root), with_avg=True)
+    return reports.diameter_range_by_description(lean_tools(spark, root), with_avg=True)
 
 
 def diameter_range_by_description_mm(spark: SparkSession, root: str) -> DataFrame:
     """Diameter range in millimetres and tool count per description."""
-    return reports.diameter_range_by_description(tools(spark, root), in_mm=True)
+    return reports.diameter_range_by_description(lean_tools(spark, root), in_mm=True)
 
 
 def count_by_diameter(spark: SparkSession, root: str) -> DataFrame:
     """Rows per diameter, listed per unit system."""
-    return reports.count_by_diameter(tools(spark, root))
+    return reports.count_by_diameter(lean_tools(spark, root))
 
 
 def count_by_diameter_mm(spark: SparkSession, root: str) -> DataFrame:
     """Rows per millimetre diameter, listed per unit system."""
-    return reports.count_by_diameter(tools(spark, root), in_mm=True)
+    return reports.count_by_diameter(lean_tools(spark, root), in_mm=True)
 
 
 def join_group_counts(spark: SparkSession, root: str) -> DataFrame:
     """Each tool row with the number of rows sharing its diameter."""
-    return reports.join_group_counts(tools(spark, root))
+    return reports.join_group_counts(lean_tools(spark, root))
 
 
 def diameter_percentiles_by_description(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile diameter per description."""
-    return reports.diameter_percentiles_by_description(tools(spark, root))
+    return reports.diameter_percentiles_by_description(lean_tools(spark, root))
 
 
 def diameter_percentiles_by_description_mm(spark: SparkSession, root: str) -> DataFrame:
     """The same in millimetres, so that groups of mixed units are comparable."""
-    found = reports.diameter_percentiles_by_description(tools(spark, root), in_mm=True)
+    found = reports.diameter_percentiles_by_description(lean_tools(spark, root), in_mm=True)
     return found.withColumnsRenamed({"p50": "p50_mm", "p90": "p90_mm"})
 
 
 def diameter_histogram_mm(spark: SparkSession, root: str, width: float = 5.0) -> DataFrame:
     """Rows per producer and millimetre diameter bucket."""
-    return reports.diameter_histogram_mm(tools(spark, root), width)
+    return reports.diameter_histogram_mm(lean_tools(spark, root), width)
 
 
 def top_descriptions_by_count(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The most common descriptions."""
-    return reports.top_descriptions_by_count(tools(spark, root), k)
+    return reports.top_descriptions_by_count(lean_tools(spark, root), k)
 
 
 def keyword_overlap(spark: SparkSession, root: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Keywords found as whole tokens in each distinct description."""
-    return reports.keyword_overlap_by_description(tools(spark, root), keywords)
+    return reports.keyword_overlap_by_description(lean_tools(spark, root), keywords)
 
 
 def keyword_ranked_search(spark: SparkSession, root: str, keywords: Sequence[str] = ("end", "mill", "drill"),
                           k: int = 10) -> DataFrame:
     """Descriptions ranked by how many keywords they contain."""
-    return reports.keyword_ranked_search(tools(spark, root), keywords, k)
+    return reports.keyword_ranked_search(lean_tools(spark, root), keywords, k)
 
 
 def unit_mix_by_producer(spark: SparkSession, root: str) -> DataFrame:
     """Rows and products per producer and unit system."""
-    return reports.unit_mix_by_producer(tools(spark, root))
+    return reports.unit_mix_by_producer(lean_tools(spark, root))
 
 
 def missing_size_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows lacking sizes, per producer."""
-    return reports.missing_size_report(tools(spark, root))
+    return reports.missing_size_report(lean_tools(spark, root))
 
 
 def image_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """Picture coverage of products, per producer."""
-    return reports.image_coverage_report(tools(spark, root))
+    return reports.image_coverage_report(lean_tools(spark, root))
 
 
 def cross_vendor_diameter_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Millimetre diameters offered by both vendors."""
-    return reports.cross_vendor_diameter_overlap(tools(spark, root))
+    return reports.cross_vendor_diameter_overlap(lean_tools(spark, root))
 
 
 def catalog_freshness_by_producer(spark: SparkSession, root: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Date span, undated and stale rows per producer."""
-    return reports.catalog_freshness_by_producer(tools(spark, root), cutoff)
+    return reports.catalog_freshness_by_producer(lean_tools(spark, root), cutoff)
 
 
 def tool_row_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Products occupying several rows, with the causes."""
-    return reports.tool_row_fanout(tools(spark, root))
+    return reports.tool_row_fanout(lean_tools(spark, root))
 
 
 def search_keyword(spark: SparkSession, root: str, keyword: str = "drill") -> DataFrame:

@@ -1,45 +1,42 @@
 """Keep a stored tools table current as deliveries arrive, restartably.
 
-Deliveries are applied in time order, grouped into steps by a calendar
-period of their delivery time (assortment rows by ``delivered_at``, product
-files by ``modified_at``; tool libraries carry no time and arrive with the
-first step).  Each step:
-
-1. merges the step's rows into three stored "newest" tables: the newest item
-   per product, the newest file issue per declared name and the newest
-   library entry per product.  Winners are chosen by content (change time,
-   file time stamp, holder modification time), so a late, older version
-   never replaces a newer one;
-2. finds the affected products: those delivered in the step, and vendor A
-   products whose declared file was re-issued;
-3. rebuilds only those products' tools rows from the newest tables and
-   replaces every stored row of each affected ``(producer, product_id)``.
-
-All four tables are :class:`VersionedTable`\\ s numbered by step and bucketed
-by their key, so a step rewrites only the buckets it touches.  Stored tools rows
-name their picture; the pixels join when the table is read.  The tools
-table's commit log is the ledger of applied steps: a rerun skips committed
-steps, and a step stopped half-way is redone from the previous committed
-versions, so the result has no duplicate or lost rows.
+All six inputs are deliveries: assortment files, product files, tool libraries,
+classes and the pictures of both vendors.  A run takes in what a ledger does not list yet, whatever its
+date, in one step or in one per calendar period.  Each step:
+
+1. appends its newest item per product, newest file issue per declared name and
+   newest library entry per product to three stored tables.  Winners are
+   chosen by content (change time, file time stamp, holder modification time), so a late,
+   older version never replaces a newer one;
+2. finds the products it touches: those delivered, and those whose file was
+   re-issued or whose class or picture arrived;
+3. rebuilds only those products' tools rows and appends them.  Reading the tools table
+   keeps each product's rows of its last step.
+
+All four tables are :class:`MergedTable`\\ s, so what a step writes follows its deliveries.
+Stored tools rows name their picture; the pixels join when the table is read.
+The ledger is written last: a step stopped half-way is done again, so the result has no
+duplicate or lost rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from toolmerge import schemas
 from toolmerge.functions.library import text
+from toolmerge.functions.names import image_base_name
 from toolmerge.operators import joins
 from toolmerge.operators.assortment import latest_items
 from toolmerge.operators.library import explode_entries, latest_entries
 from toolmerge.operators.product_files import newest_per_name, timed_facts
-from toolmerge.plans.feeds import conform_library, conform_package, library_feed, package_feed, union_catalogs
+from toolmerge.plans.feeds import conform_library, conform_package, library_feed, package_feed
 from toolmerge.session import stored
-from toolmerge.sinks.versioned import VersionedTable
+from toolmerge.sinks.merged import STEP, MergedTable
 from toolmerge.sources.landing import Inputs
 
 TIMED_FACTS = T.StructType(
@@ -64,173 +61,121 @@ ENTRIES = T.StructType(
     ]
 )
 
-#: The tools table as stored, with each picture's origin in place of the picture.
+#: The tools table as stored: each picture's origin in place of the picture, and
+#: one row without ``live`` for every product that a step rebuilt, even if nothing is left of it.
 STORED_TOOLS = T.StructType(
-    [T.StructField("image_origin", T.StringType()) if f.name == "image" else f for f in schemas.TOOLS.fields]
+    [
+        *[T.StructField("image_origin", T.StringType()) if f.name == "image" else f for f in schemas.TOOLS.fields],
+        T.StructField("live", T.BooleanType()),
+    ]
 )
 
 #: Deliveries that a store has already taken in.
-APPLIED = "kind string, file string, at timestamp"
+APPLIED = "kind string, file string, at timestamp, mark bigint"
+
+
+def _last_rebuilt(rows: DataFrame) -> DataFrame:
+    newest = F.max(STEP).over(Window.partitionBy("producer", "product_id"))
+    return rows.withColumn("_newest", newest).where((F.col(STEP) == F.col("_newest")) & F.col("live"))
 
 
 @dataclass
 class CatalogStore:
     """The stored tables of a refreshed catalog below one root."""
 
-    items: VersionedTable
-    facts: VersionedTable
-    entries: VersionedTable
-    tools: VersionedTable
+    items: MergedTable
+    facts: MergedTable
+    entries: MergedTable
+    tools: MergedTable
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, buckets: int = 16) -> CatalogStore:
+    def at(cls, spark: SparkSession, root: str) -> CatalogStore:
         r = root.rstrip("/")
         return cls(
-            items=VersionedTable(spark, f"{r}/newest_items", schemas.ASSORTMENT_ITEMS, ["product_id"], buckets),
-            facts=VersionedTable(spark, f"{r}/newest_facts", TIMED_FACTS, ["p21_file_name"], buckets),
-            entries=VersionedTable(spark, f"{r}/newest_entries", ENTRIES, ["product_id"], buckets),
-            tools=VersionedTable(spark, f"{r}/tools", STORED_TOOLS, ["producer", "product_id"], buckets),
+            items=MergedTable(spark, f"{r}/newest_items", schemas.ASSORTMENT_ITEMS, latest_items),
+            facts=MergedTable(spark, f"{r}/newest_facts", TIMED_FACTS, lambda rows: newest_per_name(rows.drop(STEP))),
+            entries=MergedTable(spark, f"{r}/newest_entries", ENTRIES, lambda rows: latest_entries(rows.drop(STEP))),
+            tools=MergedTable(spark, f"{r}/tools", STORED_TOOLS, _last_rebuilt),
         )
 
 
-def delivery_steps(inputs: Inputs, period: str = "year") -> list:
-    """The ordered step keys: distinct delivery periods (a short list)."""
-    items = inputs.assortment_items.select(F.date_trunc(period, "delivered_at").alias("k"))
-    files = inputs.product_files.select(F.date_trunc(period, "modified_at").alias("k"))
-    keys = items.unionByName(files).where(F.col("k").isNotNull()).distinct().orderBy("k")
-    return [r.k for r in keys.collect()]
-
-
-def _upto(table: VersionedTable, step: int) -> int | None:
-    """The newest committed version at or before ``step``."""
-    return table.latest(before=step + 1)
-
-
-def apply_step(
-    store: CatalogStore,
-    step: int,
-    items: DataFrame,
-    files: DataFrame,
-    documents: DataFrame | None,
-    classes: DataFrame,
-    pictures: DataFrame,
-    library_images: DataFrame,
-    note: str = "",
-) -> None:
-    """Merge one step's deliveries into the store and commit version ``step``.
-
-    Each stored table is rewritten only in the buckets the step touches, and
-    not at all when the step brings nothing for it (``documents`` is None
-    when no tool library arrives); the newest tables are read whole only
-    where joins need them.
-    """
-    # The step's extracted inputs feed both bucket discovery and the merges.
-    items = items.persist()
-    item_buckets = store.items.buckets_of(items)
-    new_items = latest_items(
-        store.items.read(store.items.latest(before=step), item_buckets).unionByName(items)
+def apply_step(store: CatalogStore, step: int, part: Inputs, inputs: Inputs) -> None:
+    """Take the deliveries in ``part`` into the store as ``step``; ``inputs`` holds all classes and pictures so far."""
+    store.items.commit(latest_items(part.assortment_items), step)
+    store.facts.commit(newest_per_name(timed_facts(part.product_files)), step)
+    delivered = explode_entries(part.library_documents).withColumn("product_id", text(F.col("entry"), "product-id"))
+    store.entries.commit(latest_entries(delivered), step)
+    items, facts, entries = store.items.read(), store.facts.read(), store.entries.read()
+
+    def touch(rows: DataFrame, **values: DataFrame) -> DataFrame:
+        """The ``rows`` that have, in some column, one of the values listed for it."""
+        marked, found = rows, F.lit(False)
+        for column, listed in values.items():
+            key = listed.toDF("value").distinct().select(F.struct("value").alias(f"_{column}"))
+            marked = marked.join(key, F.col(column) == F.col(f"_{column}.value"), "left")
+            found = found | F.col(f"_{column}").isNotNull()
+        return marked.where(found).select(*rows.columns)
+
+    shown = joins.decodable(part.product_pictures).select(image_base_name(F.col("origin")).alias("name"))
+    named = facts.select("p21_file_name", F.explode("picture_names").alias("name")).join(shown, "name", "left_semi")
+    files = store.facts.step(step).select("p21_file_name").union(named.select("p21_file_name"))
+    items = stored(
+        touch(items, product_id=store.items.step(step).select("product_id"), p21_file_name=files, gtc_generic_class_id=part.gtc_classes.select("id")),
+        "touched-items",
     )
-
-    new_timed = timed_facts(files).persist()
-    fact_buckets = store.facts.buckets_of(new_timed)
-    new_facts = newest_per_name(
-        store.facts.read(store.facts.latest(before=step), fact_buckets).unionByName(new_timed)
+    typed = entries.withColumn("tool_type", text(F.col("entry"), "type"))
+    fragments = joins.label_fragments(part.library_images).select("_fragment")
+    entries = stored(touch(typed, product_id=store.entries.step(step).select("product_id"), tool_type=fragments).drop("tool_type"), "touched-entries")
+
+    known = facts.select("path", "p21_file_name", "picture_names", "body_diameter", "body_length")
+    package = conform_package(package_feed(items, inputs.gtc_classes, None, inputs.product_pictures, facts=known, pixels=False))
+    library = conform_library(library_feed(None, inputs.library_images, entries=entries.drop("product_id"), pixels=False))
+    rows = package.unionByName(library).withColumns({"image_origin": F.col("image.origin"), "live": F.lit(True)}).drop("image")
+    rebuilt = items.select(F.lit(schemas.PACKAGE_PRODUCER).alias("producer"), "product_id").union(
+        entries.select(F.lit(schemas.LIBRARY_PRODUCER), "product_id")
     )
+    store.tools.commit(rows.unionByName(rebuilt.withColumn("live", F.lit(False)), allowMissingColumns=True), step)
 
-    entries = None
-    if documents is not None:
-        entries = explode_entries(documents).withColumn("product_id", text(F.col("entry"), "product-id")).persist()
-        entry_buckets = store.entries.buckets_of(entries)
-        new_entries = latest_entries(
-            store.entries.read(store.entries.latest(before=step), entry_buckets).unionByName(entries)
-        )
 
-    # The step's commits of the newest tables come first; the tools table is
-    # rebuilt from them and its commit records the step as applied.
-    store.items.commit(new_items, step, note, touched=item_buckets)
-    store.facts.commit(new_facts, step, note, touched=fact_buckets)
-    if entries is not None:
-        store.entries.commit(new_entries, step, note, touched=entry_buckets)
-    all_items = store.items.read(step)
-    all_facts = store.facts.read(step)
-
-    changed_names = new_timed.select("p21_file_name").distinct()
-    affected_a = (
-        items.select("product_id")
-        .unionByName(all_items.join(changed_names, "p21_file_name", "left_semi").select("product_id"))
-        .where(F.col("product_id").isNotNull())
-        .distinct()
-    )
-    affected = affected_a.select(F.lit(schemas.PACKAGE_PRODUCER).alias("producer"), "product_id")
-    rows_b = None
-    if entries is not None:
-        affected_b = entries.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-        affected = affected.unionByName(
-            affected_b.select(F.lit(schemas.LIBRARY_PRODUCER).alias("producer"), "product_id")
-        )
-        entries_b = store.entries.read(_upto(store.entries, step)).join(affected_b, "product_id", "left_semi")
-        rows_b = conform_library(library_feed(None, library_images, entries=entries_b.drop("product_id")))
-    affected = affected.persist()
-    tool_buckets = store.tools.buckets_of(affected)
-
-    rows_a = conform_package(
-        package_feed(all_items.join(affected_a, "product_id", "left_semi"), classes, None, pictures,
-                     facts=all_facts.select("path", "p21_file_name", "picture_names", "body_diameter", "body_length"))
-    )
-    kept = store.tools.read(store.tools.latest(before=step), tool_buckets).join(
-        affected, ["producer", "product_id"], "left_anti"
-    )
-    parts = [kept, _without_pixels(rows_a)]
-    if rows_b is not None:
-        parts.append(_without_pixels(rows_b))
-    store.tools.commit(union_catalogs(*parts), step, note, touched=tool_buckets)
-    for df in (items, new_timed, entries, affected):
-        if df is not None:
-            df.unpersist()
-
-
-def refresh_catalog(
-    spark: SparkSession, inputs: Inputs, store_root: str, period: str = "year", buckets: int = 4
-) -> DataFrame:
+def refresh_catalog(spark: SparkSession, inputs: Inputs, store_root: str, period: str | None = None) -> DataFrame:
     """Apply every delivery not yet applied; return the stored tools table with its pictures.
 
-    Deliveries are known by file and time, so one that turns up late, in an
-    earlier period or in a later run is applied like any other.
-
-    ``buckets`` splits each stored table by key hash when it is created; a step
-    rewrites only the buckets it touches.
+    Deliveries are known by file and time, classes by their content and pictures by their origin, so whatever turns up late
+    or in a later run is applied like any other.  ``period`` (such as ``"year"``) takes
+    a long backlog in steps by delivery time, the undated inputs first.
     """
-    store = CatalogStore.at(spark, store_root, buckets)
+    store = CatalogStore.at(spark, store_root)
     ledger = f"{store_root.rstrip('/')}/applied_deliveries"
     _deliveries(inputs).limit(0).write.mode("append").parquet(ledger)  # so that it exists
     pending = _pending(inputs, stored(spark.read.schema(APPLIED).parquet(ledger).distinct(), "applied-deliveries"))
-    tables = (store.items, store.facts, store.entries, store.tools)
-    step = 1 + max((v for t in tables for v in t.committed()), default=-1)
-    documents = None if pending.library_documents.isEmpty() else pending.library_documents
-    keys = delivery_steps(pending, period) or ([None] if documents is not None else [])
-    for key in keys:
-
-        def in_step(column: str, key=key):
-            return F.date_trunc(period, column) == F.lit(key)
-
-        part = replace(
-            pending,
-            assortment_items=pending.assortment_items.where(in_step("delivered_at")),
-            product_files=pending.product_files.where(in_step("modified_at")),
-            library_documents=documents if documents is not None else pending.library_documents.limit(0),
-        )
-        apply_step(
-            store, step, part.assortment_items, part.product_files, documents,
-            inputs.gtc_classes, inputs.product_pictures, inputs.library_images, note=str(key),
-        )
-        # Recorded last: a run that stops before this applies the step again, which changes nothing.
-        _deliveries(part).write.mode("append").parquet(ledger)
-        documents, step = None, step + 1
+    for part in _steps(pending, period):
+        # Recorded last: a run that stops before this does the same step again.
+        new = stored(_deliveries(part), "new-deliveries")
+        if new.isEmpty():
+            continue
+        tables = (store.items, store.facts, store.entries, store.tools)
+        step = 1 + max((v for t in tables for v in t.committed()), default=-1)
+        apply_step(store, step, part, inputs)
+        new.write.mode("append").parquet(ledger)
     return with_pictures(store.tools.read(), inputs)
 
 
-def _without_pixels(tools: DataFrame) -> DataFrame:
-    return tools.withColumn("image_origin", F.col("image.origin")).select(*STORED_TOOLS.fieldNames())
+def _steps(pending: Inputs, period: str | None) -> list[Inputs]:
+    """The pending deliveries at once, or split by ``period`` of their time."""
+    if period is None:
+        return [pending]
+    items = pending.assortment_items.select(F.date_trunc(period, "delivered_at").alias("k"))
+    files = pending.product_files.select(F.date_trunc(period, "modified_at").alias("k"))
+    keys = [r.k for r in items.union(files).distinct().orderBy("k").collect()]  # one per period
+    of = lambda table, column, key: table.where(F.date_trunc(period, column).eqNullSafe(F.lit(key)))
+    parts = [
+        replace(pending, assortment_items=of(pending.assortment_items, "delivered_at", k), product_files=of(pending.product_files, "modified_at", k))
+        for k in keys
+    ]
+    undated = ["library_documents", "gtc_classes", "product_pictures", "library_images"]
+    later = {name: getattr(pending, name).limit(0) for name in undated}
+    first = replace(pending, assortment_items=pending.assortment_items.limit(0), product_files=pending.product_files.limit(0))
+    return [first, *[replace(p, **later) for p in parts]]
 
 
 def with_pictures(tools: DataFrame, inputs: Inputs) -> DataFrame:
@@ -247,26 +192,33 @@ def with_pictures(tools: DataFrame, inputs: Inputs) -> DataFrame:
     return tools.join(pictures, same, "left").select(*schemas.TOOLS_COLUMNS)
 
 
+def _identified(inputs: Inputs) -> dict[str, tuple[str, list]]:
+    """For each input the kind of its deliveries and what identifies one: file, time and content mark."""
+    no_time, no_mark = F.lit(None).cast("timestamp"), F.lit(None).cast("bigint")
+    return {
+        "assortment_items": ("items", [F.col("source_file"), F.col("delivered_at"), no_mark]),
+        "product_files": ("file", [F.col("path"), F.col("modified_at"), no_mark]),
+        "library_documents": ("library", [F.col("doc_path"), no_time, no_mark]),
+        "gtc_classes": ("class", [F.col("id"), no_time, F.xxhash64(*inputs.gtc_classes.columns)]),
+        "product_pictures": ("picture", [F.col("origin"), no_time, no_mark]),
+        "library_images": ("type picture", [F.col("origin"), no_time, no_mark]),
+    }
+
+
 def _deliveries(inputs: Inputs) -> DataFrame:
-    """What identifies each delivery: its kind, its file and its time."""
-    none = F.lit(None).cast("timestamp")
-    items = inputs.assortment_items.select(F.lit("items").alias("kind"), F.col("source_file").alias("file"), F.col("delivered_at").alias("at"))
-    files = inputs.product_files.select(F.lit("file"), "path", "modified_at")
-    libraries = inputs.library_documents.select(F.lit("library"), "doc_path", none)
-    return items.union(files).union(libraries).distinct()
+    """The identity of each delivery in ``inputs``, once."""
+    found = None
+    for name, (kind, (file, at, mark)) in _identified(inputs).items():
+        rows = getattr(inputs, name).select(F.lit(kind).alias("kind"), file.alias("file"), at.alias("at"), mark.alias("mark"))
+        found = rows if found is None else found.unionByName(rows)
+    return found.distinct()
 
 
 def _pending(inputs: Inputs, applied: DataFrame) -> Inputs:
     """The inputs without the deliveries already applied."""
-
-    def rest(df: DataFrame, kind: str, file: str, at: str | None) -> DataFrame:
-        done = applied.where(F.col("kind") == kind).select(F.col("file").alias("_file"), F.col("at").alias("_at"))
-        same = df[file] == done["_file"]
-        return df.join(done, same & (df[at] == done["_at"]) if at else same, "left_anti")
-
-    return replace(
-        inputs,
-        assortment_items=rest(inputs.assortment_items, "items", "source_file", "delivered_at"),
-        product_files=rest(inputs.product_files, "file", "path", "modified_at"),
-        library_documents=rest(inputs.library_documents, "library", "doc_path", None),
-    )
+    rest = {}
+    for name, (kind, (file, at, mark)) in _identified(inputs).items():
+        done = applied.where(F.col("kind") == kind).select(F.struct("file", "at", "mark").alias("_done"))
+        same = (file == F.col("_done.file")) & at.eqNullSafe(F.col("_done.at")) & mark.eqNullSafe(F.col("_done.mark"))
+        rest[name] = getattr(inputs, name).join(done, same, "left_anti")
+    return replace(inputs, **rest)

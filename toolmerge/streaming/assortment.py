@@ -1,14 +1,12 @@
 """Stream assortment deliveries into a table of each product's newest version.
 
 Deliveries land as files (one per delivery, in the landed item shape) and
-are read as a file stream.  Each micro-batch is merged with the stored table
-by :func:`latest_items`, whose winner depends only on the rows' content
-(change timestamp, delivery time, source file), never on arrival order: a
-late delivery of an older version cannot win, and copies collapse.  Progress
-lives in the stream's checkpoint; the stored table is a
-:class:`VersionedTable` numbered by batch id and bucketed by product, so a
-batch rewrites only the buckets its products fall in, and a restarted batch
-rewrites its own version: nothing is lost or doubled.
+are read as a file stream.  Each micro-batch appends its newest row per product to a
+:class:`MergedTable`, and reading the table keeps the newest of those by :func:`latest_items`.  The
+winner depends only on the rows' content (change timestamp, delivery time,
+source file), never on arrival order: a late delivery of an older version
+cannot win, and copies collapse.  Progress lives in the stream's checkpoint
+and batches are numbered, so a restarted batch is neither lost nor doubled.
 """
 
 from __future__ import annotations
@@ -18,12 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from toolmerge.operators.assortment import latest_items
 from toolmerge.schemas import ASSORTMENT_ITEMS
-from toolmerge.sinks.versioned import VersionedTable
+from toolmerge.sinks.merged import MergedTable
 
 
-def newest_items_table(spark: SparkSession, table_root: str, buckets: int = 16) -> VersionedTable:
-    """The stored table, bucketed by product so a batch rewrites only the buckets it touches."""
-    return VersionedTable(spark, table_root, ASSORTMENT_ITEMS, key=["product_id"], buckets=buckets)
+def newest_items_table(spark: SparkSession, table_root: str) -> MergedTable:
+    """The stored table of newest items."""
+    return MergedTable(spark, table_root, ASSORTMENT_ITEMS, latest_items)
 
 
 def start_newest_items(
@@ -34,26 +32,17 @@ def start_newest_items(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    buckets: int = 16,
 ) -> StreamingQuery:
-    """Start the stream from landed delivery files below ``source``.
-
-    ``buckets`` splits the stored table by product hash; a batch rewrites only
-    the buckets its products fall in.
-    """
+    """Start the stream from landed delivery files below ``source``."""
     reader = spark.readStream.schema(ASSORTMENT_ITEMS).option("recursiveFileLookup", "true")
     reader = reader.option("maxFileAge", "36500d")  # deliveries count however old their times are
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(source)
-    table = newest_items_table(spark, table_root, buckets)
+    table = newest_items_table(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
-        touched = table.buckets_of(batch)
-        base = table.read(table.latest(before=batch_id), buckets=touched)
-        table.commit(latest_items(base.unionByName(batch)), batch_id, note="batch", touched=touched)
+        table.commit(latest_items(batch), batch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if processing_time:
@@ -63,6 +52,6 @@ def start_newest_items(
     return writer.start()
 
 
-def newest_items(spark: SparkSession, table_root: str, buckets: int = 16) -> DataFrame:
+def newest_items(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored table's current rows."""
-    return newest_items_table(spark, table_root, buckets).read()
+    return newest_items_table(spark, table_root).read()
