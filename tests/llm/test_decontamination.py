@@ -58,3 +58,11 @@ def test_passages_are_cut_and_covered_documents_go(spark, corpus, prose):
     assert {r.doc_id: r.text for r in clean.collect()} == {0: f"{own} . {own}", 2: own, 3: None, 4: "", 5: f"{own}\n{' '.join(item.split()[:9])}"}
     nothing = spark.createDataFrame([], "item_id bigint, text string")
     assert D.decontaminate(docs, nothing).count() == 6 and D.decontaminate(corpus([]), items).count() == 0
+
+
+def test_columns_with_the_names_of_findings_stay(spark, corpus, prose):
+    item = prose(5, 12)
+    docs = corpus([prose(1, 40), prose(2, 60) + " " + item + " end"], {"n_words": F.lit("mine"), "item_ids": F.lit(3)})
+    items = spark.createDataFrame([("i1", item)], "item_id string, text string")
+    rows = D.decontaminate(docs, items).orderBy("doc_id").collect()
+    assert [(r.n_words, r.item_ids) for r in rows] == [("mine", 3)] * 2 and item not in rows[1].text

@@ -21,7 +21,6 @@ def odd_texts():
 
 def test_tokens_equal_those_of_the_whole_text():
     whole = Tokenizer.from_file(PATH)
-    whole.encode_special_tokens = True
     tokens = packing.TokenBytes(PATH)
     for text in odd_texts():
         assert np.frombuffer(tokens.document(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids + [0]

@@ -45,6 +45,16 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert got == want and len(want) > 5
 
 
+def test_a_lost_record_is_one_finding_though_all_later_ones_move(spark):
+    good = warc.archive(made_up_pages(spark, 900), file_bytes=1_500_000)
+    lost = good.orderBy("file", "offset").limit(5).collect()[4]
+    rest = good.where(~((F.col("file") == lost.file) & (F.col("offset") == lost.offset)))
+    moved = F.when((F.col("file") == lost.file) & (F.col("offset") > lost.offset), F.col("offset") - len(lost.record)).otherwise(F.col("offset"))
+    for left, right in ((good, rest.withColumn("offset", moved)), (rest.withColumn("offset", moved), good)):
+        (row,) = warc.audit(left, right).collect()
+        assert (row.file, row.offset) == (lost.file, lost.offset) and (row.left_digest is None) != (row.right_digest is None)
+
+
 def test_empty_replicas(spark):
     good = warc.archive(made_up_pages(spark, 3))
     none = good.limit(0)

@@ -209,14 +209,14 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, most_cove
     """``docs`` without the passages of test items.
 
     A document more than ``most_coverage`` of whose words lie in passages goes
-    altogether; from the others the passages are cut.
+    altogether; from the others the passages are cut.  All columns of ``docs`` stay as they are.
     """
-    found = find_passages(docs, items, window)
+    own = {n: f"own {n}" for n in docs.columns if n in _ADDED}
+    found = find_passages(docs.withColumnsRenamed(own), items, window)
     raw = F.encode(F.col("text"), "UTF-8")
     stops = F.concat(F.array(F.lit(0)), F.transform("passages", lambda p: p["stop"]))
     starts = F.concat(F.transform("passages", lambda p: p["start"]), F.array(F.octet_length("text")))
     kept = F.transform(F.arrays_zip(stops.alias("a"), starts.alias("b")), lambda g: F.decode(F.substring(raw, g["a"] + 1, g["b"] - g["a"]), "UTF-8"))
     text = F.when(F.size("passages") > 0, F.array_join(kept, "")).otherwise(F.col("text"))
     light = words_hit(F.col("passages")) <= most_coverage * F.col("n_words")
-    names = {n: found[n] for n in docs.columns}
-    return found.where(light).select(*(text.alias("text") if n == "text" else names[n] for n in docs.columns))
+    return found.where(light).select(*(text.alias("text") if n == "text" else found[f"`{own.get(n, n)}`"].alias(n) for n in docs.columns))

@@ -51,7 +51,6 @@ class TokenBytes(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.mark = functools.cache(self.encode)
 
     def __missing__(self, piece: str) -> bytes:

@@ -22,8 +22,6 @@ from toolmerge.session import stored
 
 _BLANKS = r"[\x20\x09-\x0D]+"
 _WINDOW = 5
-#: Common words are short in every language; longer ones are not considered.
-_LONGEST_COMMON = 4
 
 
 @dataclass(frozen=True)
@@ -90,7 +88,7 @@ def _text_measures(docs: DataFrame) -> DataFrame:
         .withColumn("others", F.regexp_replace(text, r"[\p{L}\x20\x09-\x0D]+", ""))
         .withColumn("word_chars", F.length(text) - F.length(F.regexp_replace(text, r"[^\x20\x09-\x0D]+", "")))
     )
-    found = F.filter("words", lambda w: (F.length(w) <= _LONGEST_COMMON) & F.array_contains("common", w))
+    found = F.filter("words", lambda w: F.array_contains("common", w))
     left = lambda pattern: F.length(F.regexp_replace("others", pattern, ""))
     upper = F.length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
     digits, marks, shouted = left(r"[^\p{N}]+"), left(r"[^.,;:!?'\"()-]+"), left("[^!?]+")
@@ -112,7 +110,7 @@ def common_words(docs: DataFrame, most: int) -> DataFrame:
     """``(language, common)``: the most frequent words of each language, over all its documents."""
     counts = (
         docs.select("language", F.explode(F.split("text", _BLANKS)).alias("word"))
-        .where(F.length("word").between(1, _LONGEST_COMMON))
+        .where("word != ''")
         .groupBy("language", "word")
         .count()
     )

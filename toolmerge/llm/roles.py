@@ -156,25 +156,35 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
 
     key, number = (turns.schema[n].dataType.simpleString() for n in ("conv_id", "turn"))
     found = cut.select("part", "conv_id", "turn", "role", "text").groupBy("part").applyInArrow(measure, f"conv_id {key}, part int, costs array<bigint>")
-    by_conversation: dict = {}
-    for row in found.orderBy("conv_id", "part").collect():  # two rows per part at most
-        by_conversation.setdefault(row.conv_id, []).append(row.asDict())
-    cuts = {(conv, part): states for conv, parts in by_conversation.items() if len(parts) > 1 for part, states in _cut_states(parts).items()}
 
-    def repair(table: pa.Table) -> pa.Table:
-        table = _sorted(table)
+    def join_parts(table: pa.Table) -> pa.Table:
+        """The states at both ends of each part of one conversation; a row holds 16 numbers, however long the part."""
+        parts = sorted(table.to_pylist(), key=lambda r: r["part"])
+        rows = [{"conv_id": parts[0]["conv_id"], "part": p, "enter": enter, "leave": leave, "more": more} for p, (enter, leave, more) in _cut_states(parts).items()]
+        return pa.Table.from_pylist(rows, pa.schema([table.schema.field("conv_id"), *((n, pa.int32()) for n in ("part", "enter", "leave")), ("more", pa.bool_())]))
+
+    cuts = found.groupBy("conv_id").applyInArrow(join_parts, f"conv_id {key}, part int, enter int, leave int, more boolean")
+
+    def repair(table: pa.Table, ends: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return pa.Table.from_pylist([], schema(table))
+        table, at_ends = _sorted(table), {r["conv_id"]: r for r in ends.to_pylist()}
         part, ids, rows = table["part"][0].as_py(), table["conv_id"].to_pylist(), []
         for start, stop in _runs(ids):
-            enter, leave, more = cuts.get((ids[start], part), (_START, None, False))
+            end = at_ends.get(ids[start], {"enter": _START, "leave": None, "more": False})
+            enter, leave, more = end["enter"], end["leave"], end["more"]
             turns_here = table.slice(start, stop - start).to_pylist()
             states = choose_states([_known(t["role"]) for t in turns_here], costs, enter, leave)
             rows += _repaired(turns_here, states, enter, more, steps)
         for k, row in enumerate(rows):
             row["place"] = (part << 40) + k
+        return pa.Table.from_pylist(rows, schema(table))
+
+    def schema(table: pa.Table) -> pa.Schema:
         texts = [(n, pa.string()) for n in ("given_role", "role", "action", "text", "rendered")]
-        return pa.Table.from_pylist(rows, pa.schema([table.schema.field("conv_id"), ("place", pa.int64()), table.schema.field("turn"), *texts]))
+        return pa.schema([table.schema.field("conv_id"), ("place", pa.int64()), table.schema.field("turn"), *texts])
 
-    return cut.groupBy("part").applyInArrow(
+    return cut.groupBy("part").cogroup(cuts.groupBy("part")).applyInArrow(
         repair, f"conv_id {key}, place bigint, turn {number}, given_role string, role string, action string, text string, rendered string"
     )
 

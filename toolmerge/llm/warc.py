@@ -5,6 +5,9 @@ form a leaf of their file's Merkle tree, in order; sixteen neighbouring ranges
 form the next node, and so on up to the root.  Comparing two replicas starts
 with the roots.  Only below nodes that differ does the comparison go on, so an
 intact file costs one row, and the damage is located in a few steps.
+
+In the ranges that differ, records are aligned by their WARC record id.  A
+record that only moved, because one before it was lost, counts as intact.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from toolmerge.session import stored
 _RANGE_BYTES = 64 << 10
 _BRANCHES = 16
 _FILE_BYTES = 64 << 20
+_HEAD_BYTES = 1024
 
 
 def page_record(page_id: Column, url: Column, html: Column) -> Column:
@@ -51,8 +55,16 @@ def archive(pages: DataFrame, file_bytes: int = _FILE_BYTES) -> DataFrame:
 
 
 def record_digests(replica: DataFrame) -> DataFrame:
-    """``(file, offset, length, digest)`` of each record of a replica ``(file, offset, record)``."""
-    return replica.select("file", "offset", F.octet_length("record").cast("bigint").alias("length"), F.sha2("record", 256).alias("digest"))
+    """``(file, offset, length, digest, id)`` of each record of a replica ``(file, offset, record)``.
+
+    ``id`` is the record's WARC id, or its digest where the header names none.
+    """
+    head = F.decode(F.substring(F.col("record"), F.lit(1), F.lit(_HEAD_BYTES)), "ISO-8859-1")
+    named = F.nullif(F.regexp_extract(head, r"WARC-Record-ID:\s*<([^>\r\n]*)>", 1), F.lit(""))
+    digest = F.sha2("record", 256)
+    return replica.select(
+        "file", "offset", F.octet_length("record").cast("bigint").alias("length"), digest.alias("digest"), F.coalesce(named, digest).alias("id")
+    )
 
 
 def _joined_digests(order: Column) -> Column:
@@ -81,9 +93,10 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
     """Records that differ between two replicas ``(file, offset, record)`` of the same archive.
 
     Returns ``file, offset, left_length, right_length, left_digest,
-    right_digest``; the columns of a side without a record at that offset are
-    NULL.  Equal replicas give no rows.  Records that repeat an offset are
-    compared as a set.
+    right_digest``; the columns of a side without that record are NULL and ``offset`` is
+    that of the left side, if it has the record.  Equal replicas give no rows.
+    Records that repeat an id are taken in order.  A damaged id leaves records without a
+    partner; those at the same offset belong together.
     """
     sides = [stored(record_digests(r), "record-digests") for r in (left, right)]
     trees = [merkle_levels(s) for s in sides]
@@ -96,14 +109,29 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
         a, b = (t[level] for t in trees)
         if suspects is not None:
             a, b = (x.join(suspects, [x["file"] == suspects["f"], F.floor(x["node"] / _BRANCHES) == suspects["parent"]], "left_semi") for x in (a, b))
-        suspects = stored(_differing(a, b, "node").select(F.col("file").alias("f"), F.col("node").alias("parent")), "differing-nodes")
+        suspects = stored(_differing(a, b, ["node"]).select(F.col("file").alias("f"), F.col("node").alias("parent")), "differing-nodes")
     ranges = suspects
     a, b = (s.join(ranges, [s["file"] == ranges["f"], F.floor(s["offset"] / _RANGE_BYTES) == ranges["parent"]], "left_semi") for s in sides)
-    return _differing(a, b, "offset")
+    found = stored(_differing(_numbered(a, "id"), _numbered(b, "id"), ["id", "n"], "offset"), "differing-records")
+
+    def alone(side: str, other: str) -> DataFrame:
+        """Records of one side without a partner."""
+        columns = [F.col(f"{side}_{c}").alias(c) for c in ("offset", "length", "digest")]
+        return _numbered(found.where(F.col(f"{other}_digest").isNull()).select("file", *columns), "offset")
+
+    columns = ["left_length", "right_length", "left_digest", "right_digest"]
+    damaged = found.where("left_digest is not null and right_digest is not null").select("file", F.col("left_offset").alias("offset"), *columns)
+    return damaged.unionByName(_differing(alone("left", "right"), alone("right", "left"), ["offset", "n"]).select("file", "offset", *columns))
+
+
+def _numbered(records: DataFrame, place: str) -> DataFrame:
+    """``records`` with a number ``n`` for those that share a file and ``place``."""
+    return records.withColumn("n", F.row_number().over(Window.partitionBy("file", place).orderBy("offset", "digest")))
 
 
-def _differing(left: DataFrame, right: DataFrame, place: str) -> DataFrame:
-    """Full outer comparison by file and place."""
-    sides = [x.select("file", place, F.col("length").alias(f"{n}_length"), F.col("digest").alias(f"{n}_digest")) for x, n in ((left, "left"), (right, "right"))]
-    both = sides[0].join(sides[1], ["file", place], "full")
-    return both.where(~F.col("left_digest").eqNullSafe(F.col("right_digest"))).select("file", place, "left_length", "right_length", "left_digest", "right_digest")
+def _differing(left: DataFrame, right: DataFrame, keys: list[str], *carried: str) -> DataFrame:
+    """What differs between two tables by file and ``keys``, with length, digest and the ``carried`` columns of each side."""
+    columns = ["length", "digest", *carried]
+    sides = [x.select("file", *keys, *(F.col(c).alias(f"{n}_{c}") for c in columns)) for x, n in ((left, "left"), (right, "right"))]
+    both = sides[0].join(sides[1], ["file", *keys], "full")
+    return both.where(~F.col("left_digest").eqNullSafe(F.col("right_digest")))
