@@ -20,7 +20,9 @@ from toolmerge.functions import names as name_fns
 from toolmerge.functions import p21
 from toolmerge.functions.timestamps import epoch_millis_to_seconds, iso_or_space_utc
 from toolmerge.functions.units import to_millimetres as to_mm
-from toolmerge.operators import assortment, hierarchy, joins, library, product_files, quality, reports, search
+from toolmerge.operators import (
+    assortment, dependencies, hierarchy, joins, library, pictures, product_files, quality, reports, search,
+)
 from toolmerge.operators.components import connected_components
 from toolmerge.operators.matching import equivalent_types
 from toolmerge.plans import feeds
@@ -98,6 +100,11 @@ def validate_assortment_items(spark: SparkSession, root: str, folder: str | None
     return _split(passing, failing, folder or scratch_dir(spark, "checked-assortment"))
 
 
+def field_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which assortment fields determine which others, with at most one percent of exceptions."""
+    return dependencies.field_dependencies(_t(spark, root, "assortment_items"), schemas.ITEM_FIELDS)
+
+
 def reshape_columns(spark: SparkSession, root: str) -> DataFrame:
     """Complete items under the unified column names."""
     items = assortment.complete_items(_t(spark, root, "assortment_items"))
@@ -252,6 +259,11 @@ def scan_images(spark: SparkSession, root: str) -> DataFrame:
     return one("product_pictures").unionByName(one("library_images"))
 
 
+def duplicate_pictures(spark: SparkSession, root: str) -> DataFrame:
+    """Pictures that show the same image, with the one to keep."""
+    return pictures.duplicate_pictures(scan_images(spark, root))
+
+
 # --- library ----------------------------------------------------------------
 
 def _entries(spark: SparkSession, root: str) -> DataFrame:
