@@ -74,3 +74,15 @@ def test_a_key_joined_to_a_hex_run_is_found_and_masked(corpus):
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in secrets.find_secrets(docs).collect()}
     assert found == {0: [("hex", 4, 44), ("entropy", 4, 69)], 1: [("hex", 4, 44)]}
     assert {r.text for r in secrets.redact(docs).collect()} == {"see [secret] here"}
+
+
+def test_a_text_with_very_many_secrets(corpus):
+    """Made-up keys, more than one block of matches holds; time grows with their number, not its square."""
+    rng = random.Random(1)
+    keys = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(20_000)]
+    docs = corpus([" ".join(keys), " ".join(keys[:600]) + " end"])
+    (found, few) = secrets.find_secrets(docs).orderBy("doc_id").select("secrets").collect()
+    assert [(s.start, s.end) for s in found[0]] == [(41 * k, 41 * k + 40) for k in range(len(keys))]
+    assert len(few[0]) == 600
+    (all_masked, masked) = (r.text for r in secrets.redact(docs).orderBy("doc_id").collect())
+    assert all_masked == " ".join(["[secret]"] * len(keys)) and masked == "[secret] " * 600 + "end"

@@ -26,6 +26,7 @@ HEX = r"[0-9a-f]{24,}"
 #: Unbroken runs of the characters that encoded keys consist of.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 _CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+_BLOCK = 256
 _SPAN = "array<struct<start:int,kind_order:int,kind:string,end:int>>"
 
 
@@ -49,23 +50,37 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _blocks(items: Column) -> Column:
+    """A non-empty array cut into arrays of bounded length, so that steps which copy a list copy a short one."""
+    return F.transform(F.sequence(F.lit(1), F.size(items), F.lit(_BLOCK)), lambda at: F.slice(items, at, F.lit(_BLOCK)))
+
+
+def _running(values: Column, first: Column, add) -> Column:
+    """``first`` and every running result of ``add``; one element more than ``values``."""
+    step = lambda done, value: F.concat(done, F.array(add(F.element_at(done, -1), value)))
+    return F.aggregate(values, F.array(first), step)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """``array<struct<start, value>>`` of all matches: what lies between them tells where they start."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern), lambda g: F.length(g))
 
     def place(found: Column) -> Column:
-        first = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,value:string>>").alias("found"))
         pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
+        size = lambda pair: pair["gap"] + F.length(pair["value"])
 
-        def step(done: Column, pair: Column) -> Column:
-            start = done["end"] + pair["gap"]
-            return F.struct(
-                (start + F.length(pair["value"])).alias("end"),
-                F.concat(done["found"], F.array(F.struct(start.alias("start"), pair["value"].alias("value")))).alias("found"),
-            )
+        def within(block: Column, begin: Column) -> Column:
+            ends = _running(F.transform(block, size), begin, lambda end, n: end + n)
+            start = lambda end, pair: F.struct((end + pair["gap"]).alias("start"), pair["value"].alias("value"))
+            return _let(ends, lambda e: F.zip_with(F.slice(e, F.lit(1), F.size(block)), block, start))
+
+        def all_blocks(blocks: Column) -> Column:
+            sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda n, pair: n + size(pair)))
+            begins = F.slice(_running(sizes, F.lit(0), lambda at, n: at + n), F.lit(1), F.size(blocks))
+            return F.flatten(F.zip_with(blocks, begins, within))
 
-        return F.aggregate(pairs, first, step, lambda done: done["found"])
+        return _let(_let(pairs, _blocks), all_blocks)
 
     none = F.array().cast("array<struct<start:int,value:string>>")
     return _let(values, lambda v: F.when(F.size(v) == 0, none).otherwise(place(v)))
@@ -115,15 +130,14 @@ def secret_spans(text: Column, limits: EntropyLimits = EntropyLimits()) -> Colum
     """
     text = F.coalesce(text, F.lit(""))
 
-    def spans(pattern: str, kind: str, order: int, keep=None) -> Column:
-        found = _matches(text, pattern)
-        found = F.filter(found, lambda m: keep(m["value"])) if keep else found
+    def spans(found: Column, kind: str, order: int) -> Column:
         return F.transform(found, lambda m: F.struct(
             m["start"].alias("start"), F.lit(order).alias("kind_order"), F.lit(kind).alias("kind"), (m["start"] + F.length(m["value"])).alias("end")
         ))
 
-    assigned = spans(ASSIGN, "assign", 0, lambda v: F.length(F.regexp_extract(v, ASSIGN, 2)) >= 6)
-    base = F.concat(assigned, spans(ACCESS, "access", 1), spans(HEX, "hex", 2))
+    assigned = F.filter(_matches(text, ASSIGN), lambda m: F.length(F.regexp_extract(m["value"], ASSIGN, 2)) >= 6)
+    base = F.concat(spans(assigned, "assign", 0), spans(_matches(text, ACCESS), "access", 1), spans(_matches(text, HEX), "hex", 2))
+    candidates = _matches(text, CANDIDATE)
 
     def random(value: Column) -> Column:
         hexadecimal = value.rlike("^[0-9a-fA-F]+$")
@@ -131,14 +145,22 @@ def secret_spans(text: Column, limits: EntropyLimits = EntropyLimits()) -> Colum
         plausible = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(limits.allowed)
         return F.when(plausible, window_entropy(value, limits.window) >= bits).otherwise(F.lit(False))
 
-    added = spans(CANDIDATE, "entropy", 3, random)
-
-    def covered(a: Column, known: Column) -> Column:
-        """Whether the sorted spans leave nothing of ``a``."""
+    def covered(m: Column, blocks: Column) -> Column:
+        """Whether the sorted spans leave nothing of a match; only blocks that reach it are looked at."""
+        end = m["start"] + F.length(m["value"])
         reach = lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at)
-        return F.aggregate(known, a["start"], reach) >= a["end"]
+        near = F.filter(blocks, lambda b: (b["start"] < end) & (b["end"] > m["start"]))
+        return F.aggregate(F.flatten(F.transform(near, lambda b: b["spans"])), m["start"], reach) >= end
 
-    return _let(F.array_sort(base), lambda known: F.array_sort(F.concat(known, F.filter(added, lambda a: ~covered(a, known))))).cast(_SPAN)
+    bounds = lambda b: F.struct(b[0]["start"].alias("start"), F.array_max(F.transform(b, lambda x: x["end"])).alias("end"), b.alias("spans"))
+
+    def merged(known: Column) -> Column:
+        blocks = F.when(F.size(known) > 0, F.transform(_blocks(known), bounds))
+        left = _let(blocks, lambda b: F.filter(candidates, lambda m: b.isNull() | ~covered(m, b)))
+        added = spans(F.filter(left, lambda m: random(m["value"])), "entropy", 3)
+        return F.array_sort(F.concat(known, added))
+
+    return _let(F.array_sort(base), merged).cast(_SPAN)
 
 
 def find_secrets(docs: DataFrame, limits: EntropyLimits = EntropyLimits(), text_column: str = "text") -> DataFrame:
@@ -152,16 +174,31 @@ def redact(docs: DataFrame, limits: EntropyLimits = EntropyLimits(), mask: str =
     Texts without secrets, NULL included, stay as they are.
     """
 
+    def block_text(block: Column, begin: Column, end: Column) -> Column:
+        """The text from ``begin`` to ``end``, where the block's spans end, with those masked."""
+        first = F.struct(begin.alias("at"), F.array().cast("array<string>").alias("parts"))
+
+        def mask_all(text: Column) -> Column:
+            def step(done: Column, span: Column) -> Column:
+                before = F.substring(text, done["at"] - begin + 1, span["start"] - done["at"])
+                parts = F.when(span["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(before, F.lit(mask))))
+                return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+
+            return F.aggregate(block, first, step, lambda done: F.array_join(done["parts"], ""))
+
+        return _let(F.substring(F.col("text"), begin + 1, end - begin), mask_all)
+
     def masked(spans: Column) -> Column:
-        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+        def all_blocks(blocks: Column) -> Column:
+            last = F.transform(blocks, lambda b: F.array_max(F.transform(b, lambda s: s["end"])))
+
+            def joined(ends: Column) -> Column:
+                texts = F.transform(blocks, lambda b, k: block_text(b, F.get(ends, k), F.get(ends, k + 1)))
+                return F.concat(F.array_join(texts, ""), F.substring(F.col("text"), F.element_at(ends, -1) + 1, F.length("text")))
 
-        def step(done: Column, span: Column) -> Column:
-            before = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-            parts = F.when(span["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(before, F.lit(mask))))
-            return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+            return _let(_running(last, F.lit(0), lambda at, end: F.greatest(at, end)), joined)
 
-        rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-        return F.aggregate(spans, first, step, rest)
+        return _let(_blocks(spans), all_blocks)
 
     text = _let(secret_spans(F.col("text"), limits), lambda s: F.when(F.size(s) > 0, masked(s)).otherwise(F.col("text")))
     return docs.withColumn("text", text)
