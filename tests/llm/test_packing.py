@@ -45,6 +45,14 @@ def test_plans_place_everything_close_to_the_lower_bound():
         assert bound <= used <= (500 if len(lengths) == 999 else bound * 1.005 + 1)
 
 
+def test_lengths_that_fill_sequences_exactly_waste_almost_nothing():
+    rng = np.random.default_rng(4)
+    for parts in ((2,), (3,), (2, 3), (2, 3, 4, 5)):
+        lengths = [np.diff([0, *np.sort(rng.choice(2047, rng.choice(parts) - 1, replace=False) + 1), 2048]) for _ in range(3000)]
+        supply = np.bincount(np.concatenate(lengths), minlength=2049)
+        assert checked(packing.plan_sequences(supply), supply) <= 3000 * 1.005
+
+
 def test_pieces_rebuild_documents_and_fill_sequences(corpus, prose):
     texts = [prose(k, 10 + 13 * k) for k in range(60)] + [None, "", "", prose(1, 6000)]
     docs = corpus(texts, {"offset": F.lit(1), "length": F.lit("clash")})

@@ -12,7 +12,10 @@ thousand documents as for a trillion.
 3. Actual lengths replace the rounded ones, which frees some room.
 4. Small documents go where they fit best.
 
-Documents then find their place by their rank among those of equal length.
+Pieces are numbered by length while they are cut, within their partition.  A
+small table of how many earlier partitions hold makes that a rank in the
+corpus, by which each piece finds its place.  So the tokens are written once
+and need no exchange.
 """
 
 from __future__ import annotations
@@ -33,7 +36,6 @@ from toolmerge.session import stored
 
 #: A separator id follows each document.
 SEPARATOR = 0
-_SHARES = 32  # documents of one length are ranked in so many shares
 _CACHED, _LONGEST_CACHED = 1_000_000, 64
 _IRREGULAR = re.compile(r"\s\s|[^\S \n]|\A\s|\s\Z")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -87,14 +89,16 @@ def _tokens(path: str) -> TokenBytes:
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_tokens: bool = False) -> DataFrame:
-    """``(doc_id, piece, start, length, ids_crc32)`` and, if asked for, the ``tokens`` themselves.
+    """``(doc_id, piece, start, length, ids_crc32, part, nth)`` and, if asked for, the ``tokens`` themselves.
 
     Documents longer than ``capacity`` are cut into full pieces; the first
-    piece holds what is left over.
+    piece holds what is left over.  ``nth`` numbers the pieces of one length
+    in one partition, ``part``.  Both hold only once the rows are written.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(tokenizer)
+        seen = [0] * (capacity + 1)
         for batch in batches:
             rows, of = [], []
             for row, text in enumerate(batch.column(1)):
@@ -103,21 +107,23 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_tokens
                 stop, start, piece = (size - 1) % capacity + 1, 0, 0
                 while start < size:
                     part = ids[4 * start : 4 * stop]
-                    rows.append((piece, start, stop - start, zlib.crc32(part), part))
+                    rows.append((piece, start, stop - start, zlib.crc32(part), seen[stop - start], part))
                     of.append(row)
+                    seen[stop - start] += 1
                     start, stop, piece = stop, stop + capacity, piece + 1
             if not rows:
                 continue
-            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            columns = [batch.column(0).take(pa.array(of)), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))]
+            of = pa.array(of)
+            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+            columns = [batch.column(0).take(of), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds)), batch.column(2).take(of)]
             if with_tokens:
-                columns.append(pa.array([np.frombuffer(r[4], "<i4") for r in rows], pa.list_(pa.int32())))
+                columns.append(pa.array([np.frombuffer(r[-1], "<i4") for r in rows], pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", tokens array<int>" * with_tokens
+    schema = f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, nth bigint, part int" + ", tokens array<int>" * with_tokens
     names = [c.strip().split()[0] for c in schema.split(",")]
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return docs.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(cut, schema)
 
 
 @dataclass
@@ -165,7 +171,7 @@ def _best_filling(sizes: list[int], counts: list[int], room: int) -> dict[int, i
     return chosen
 
 
-def plan_sequences(supply: np.ndarray, groups: int = 1000, small_share: int = 16) -> list[Bins]:
+def plan_sequences(supply: np.ndarray, groups: int = 4096, small_share: int = 16) -> list[Bins]:
     """Sequences for ``supply[n]`` documents of each length ``n``; the last index is the capacity."""
     capacity = len(supply) - 1
     least = capacity // small_share + 1
@@ -276,26 +282,25 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_tokens: boo
     pieces of a ``sequence_id`` by ``offset`` gives the sequence, without gaps.
     """
     pieces = stored(tokenised_pieces(docs, tokenizer, capacity, with_tokens), "token-pieces")
-    pieces = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_SHARES)))
-    counted = pieces.groupBy("length", "share").count().toPandas()
-    table = np.zeros((capacity + 1, _SHARES), np.int64)
-    table[counted["length"].to_numpy(int), counted["share"].to_numpy(int)] = counted["count"]
-    before = np.cumsum(table, axis=1) - table
-    places = _places(plan_sequences(table.sum(axis=1)), capacity)
+    earlier = Window.partitionBy("length").orderBy("part")
+    counted = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
+    counted = stored(counted.withColumn("before", F.sum("n").over(earlier) - F.col("n")), "pieces-by-length")
+    supply = np.zeros(capacity + 1, np.int64)
+    for row in counted.groupBy("length").agg(F.sum("n").alias("n")).collect():
+        supply[row["length"]] = row["n"]
+    places = _places(plan_sequences(supply), capacity)
     keys = places["length"] << 44 | places["rank"]
-    order = Window.partitionBy("length", "share").orderBy("doc_id", "piece")
-    ranked = pieces.withColumn("rank", F.row_number().over(order).cast("bigint") - 1)
+    ranked = pieces.join(counted.drop("n"), ["length", "part"]).withColumn("rank", F.col("before") + F.col("nth"))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length, share, rank = (batch.column(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in ("length", "share", "rank"))
-            rank = rank + before[length, share]
+            length, rank = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("length", "rank"))
             at = np.searchsorted(keys, length << 44 | rank, side="right") - 1
             step = rank - places["rank"][at]
             sequence = places["sequence"][at] + step // places["each"][at]
             offset = places["offset"][at] + step % places["each"][at] * length
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), pa.array(sequence), pa.array(offset)], [*kept, "sequence_id", "offset"])
 
-    kept = [c for c in pieces.columns if c != "share"]
+    kept = [c for c in pieces.columns if c not in ("part", "nth")]
     schema = ", ".join(f"{c} {pieces.schema[c].dataType.simpleString()}" for c in kept)
-    return ranked.mapInArrow(assign, f"{schema}, sequence_id bigint, offset bigint")
+    return ranked.select(*kept, "rank").mapInArrow(assign, f"{schema}, sequence_id bigint, offset bigint")
