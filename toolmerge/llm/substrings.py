@@ -14,7 +14,9 @@ passage; all other starts under the node are covered.
 
 Before anything is sent, each task settles the nodes among its own documents:
 of a passage that millions of documents share, every task sends the starts in
-one document.  Word positions travel as packed byte planes, which compress well.
+one document to the subtree.  The covered starts bypass it: they travel by
+document, so a passage's group grows with the tasks, not with the copies.  Word
+positions travel as packed byte planes, which compress well.
 Each subtree answers with a few packed rows, not one per document; a second,
 small exchange joins the answers about a document into runs of covered words.
 """
@@ -148,6 +150,9 @@ def covered_words(docs: DataFrame, length: int) -> DataFrame:
     """
     group, spread, groups = plan_groups(_counted(docs, length), _GROUP_SUFFIXES)
 
+    def row(group: int, *packed: bytes) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([group], pa.int32()), *(pa.array([p], pa.binary()) for p in packed)], ["group", "keys", "ids", "places"])
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text", _SLICE_BYTES):
             words, hashes, text, starts = _suffixes(batch, length)
@@ -157,30 +162,32 @@ def covered_words(docs: DataFrame, length: int) -> DataFrame:
             places = (starts - words.first[text[starts]]).astype(np.uint32)
             target = group[prefix] + (mixed(keys) % spread[prefix].astype(np.uint64)).astype(np.int64)
             order, later = _first_documents(keys, ids)
-            by_group = np.argsort(target[order], kind="stable")  # keeps fingerprints in order
-            order, later = order[by_group], later[by_group]
+            settled, order = order[later], order[~later]
+            order = order[np.argsort(target[order], kind="stable")]  # keeps fingerprints in order
             edges = np.searchsorted(target[order], np.arange(groups + 1))
             for g in np.flatnonzero(np.diff(edges)).tolist():
-                rows, settled = order[edges[g] : edges[g + 1]], later[edges[g] : edges[g + 1]]
-                sent, done = rows[~settled], rows[settled]
+                sent = order[edges[g] : edges[g + 1]]
                 steps = np.diff(keys[sent] >> np.uint64(8), prepend=np.uint64(0))
-                row = (g, _packed(steps), _packed(ids[sent]), _packed(places[sent]), _packed(ids[done]), _packed(places[done]))
-                yield pa.RecordBatch.from_arrays([pa.array([g], pa.int32()), *(pa.array([v]) for v in row[1:])], ["group", "keys", "ids", "places", "done_ids", "done_places"])
+                yield row(g, _packed(steps), _packed(ids[sent]), _packed(places[sent]))
+            for owner, *covers in zip(*_by_owner(ids[settled], places[settled], groups).to_pydict().values()):
+                yield row(groups + owner, b"", *covers)
 
     def settle(table: pa.Table) -> pa.Table:
-        column = lambda name, kind: np.concatenate([_unpacked(v.as_py(), kind) for v in table.column(name)])
+        owner = table.column("group")[0].as_py() - groups
+        if owner >= 0:  # covered starts on their way to their documents
+            return pa.table({"owner": pa.array([owner] * len(table), pa.int32()), "ids": table.column("ids"), "places": table.column("places")})
         keys = np.concatenate([np.cumsum(_unpacked(v.as_py(), np.uint64)) for v in table.column("keys")])
-        ids, places = column("ids", np.int64), column("places", np.uint32)
+        ids = np.concatenate([_unpacked(v.as_py(), np.int64) for v in table.column("ids")])
+        places = np.concatenate([_unpacked(v.as_py(), np.uint32) for v in table.column("places")])
         order, later = _first_documents(keys, ids)
         found = order[later]
-        ids = np.concatenate([ids[found], column("done_ids", np.int64)])
-        return _by_owner(ids, np.concatenate([places[found], column("done_places", np.uint32)]), groups)
+        return _by_owner(ids[found], places[found], groups)
 
     def gather(table: pa.Table) -> pa.Table:
         ids = np.concatenate([np.cumsum(_unpacked(v.as_py(), np.int64)) for v in table.column("ids")])
         return _spans(ids, np.concatenate([_unpacked(v.as_py(), np.uint32) for v in table.column("places")]), length)
 
-    parts = docs.mapInArrow(send, "group int, keys binary, ids binary, places binary, done_ids binary, done_places binary")
+    parts = docs.mapInArrow(send, "group int, keys binary, ids binary, places binary")
     settled = parts.groupBy("group").applyInArrow(settle, "owner int, ids binary, places binary")
     return settled.groupBy("owner").applyInArrow(gather, "doc_id bigint, spans binary")
 
