@@ -16,6 +16,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 def odd_texts():
     rng = random.Random(8)
     bits = ["the", "Über", "it's", "  ", " ", "\n", "\n\n", "\t", "12", "...", " ", "　", "é", "😀", "x" * 80, "<|endoftext|>", "'s", "\r\n", "a_b"]
+    bits += ["".join(rng.choices("aeinorstTHEéßÀœ", k=rng.randrange(1, 14))) for _ in range(300)]
     return ["".join(rng.choice(bits) + rng.choice([" ", " ", ""]) for _ in range(rng.randrange(30))) for _ in range(400)]
 
 

@@ -36,6 +36,9 @@ from toolmerge.session import stored
 
 #: A separator id follows each document.
 SEPARATOR = 0
+_AFTER_LATIN = "\u0250"
+#: Byte-level vocabularies write a visible Latin-1 character for its byte, and those from U+0100 on for the other bytes.
+_BYTE_SYMBOLS = {byte: 0x100 + k for k, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 _CACHED, _LONGEST_CACHED = 1_000_000, 64
 _IRREGULAR = re.compile(r"\s\s|[^\S \n]|\A\s|\s\Z")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -46,6 +49,8 @@ class TokenBytes(dict):
 
     A byte-level tokenizer never joins what lies on both sides of a single
     space between two other characters, so pieces can be looked up one by one.
+    A piece of letters is a single run for the tokenizer's model, which takes
+    it without the steps before.
     """
 
     def __init__(self, path: str):
@@ -53,10 +58,14 @@ class TokenBytes(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.mark = functools.cache(self.encode)
 
     def __missing__(self, piece: str) -> bytes:
-        if len(piece) > 1 and piece[-1] in ".,;:!?" and piece[-2].isalpha():  # a mark is a token run of its own
+        if piece.isalpha() and max(piece) < _AFTER_LATIN:
+            run = f" {piece}".encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            ids = np.array([t.id for t in self.model.tokenize(run)], "<u4").tobytes()
+        elif len(piece) > 1 and piece[-1] in ".,;:!?" and piece[-2].isalpha():  # a mark is a token run of its own
             ids = self[piece[:-1]] + self.mark(piece[-1])
         else:
             ids = self.encode(piece if piece.startswith("\n") else " " + piece)
