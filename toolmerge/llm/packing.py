@@ -40,10 +40,16 @@ _AFTER_LATIN = "\u0250"
 #: Byte-level vocabularies write a visible Latin-1 character for its byte, and those from U+0100 on for the other bytes.
 _BYTE_SYMBOLS = {byte: 0x100 + k for k, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 _CACHED, _LONGEST_CACHED = 1_000_000, 64
-_IRREGULAR = re.compile(r"\s\s|[^\S \n]|\A\s|\s\Z")
+_OTHER_BLANK = re.compile(r"[^\S \n]")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+def _irregular(text: str) -> bool:
+    """Whether blanks stand together or at an end, or are neither spaces nor line feeds."""
+    together = any(pair in text for pair in ("  ", " \n", "\n ", "\n\n"))
+    return together or text[0] in " \n" or text[-1] in " \n" or _OTHER_BLANK.search(text) is not None
+
+
 class TokenBytes(dict):
     """Token ids, as little-endian 32-bit integers, of the pieces that texts are cut into.
 
@@ -82,7 +88,7 @@ class TokenBytes(dict):
         """The ids of a whole text and the separator; NULL is empty."""
         if not text:
             return bytes(4)
-        if _IRREGULAR.search(text):
+        if _irregular(text):
             first, *rest = _SINGLE_SPACE.split(text)
             parts = [self[p] if not p.startswith("\n") else self.encode(" " + p) for p in rest]
         else:
