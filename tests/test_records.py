@@ -156,6 +156,15 @@ def test_alternatives_with_ties_and_rounded_differences(spark):
     assert sizes.closest_alternatives(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_nearest_values_read_each_range_once(spark):
+    asked, offered = [k * 0.37 for k in range(900)], [k * k * 0.01 for k in range(150)]
+    frame = lambda values: spark.createDataFrame([("tap", v) for v in values], "kind string, size double")
+    found = sizes.nearest_values(frame(asked), frame(offered), ["kind"], "size")
+    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+    least = {a: min(abs(a - o) for o in offered) for a in asked}
+    assert {(r["size"], r.found) for r in found.collect()} == {(a, o) for a in asked for o in offered if abs(a - o) == least[a]}
+
+
 def test_outliers_equal_exact_medians(spark):
     root = data_dir("sf0.01")
     groups = defaultdict(list)

@@ -32,18 +32,20 @@ def nearest_values(queries: DataFrame, points: DataFrame, by: list[str], value:
     both = queries.select(*keys, F.lit(1).alias("asked")).distinct().unionByName(points.withColumn("asked", F.lit(0)))
     ranged = stored(both.repartitionByRange(*keys).withColumn("part", F.spark_partition_id()), "nearest-values")
     point = F.when(F.col("asked") == 0, F.struct(*keys))
-    order = Window.partitionBy("part").orderBy(*keys, "asked")
+    # All windows start at their first row: a frame open to the end is read anew for every row.
+    up = Window.partitionBy("part").orderBy(*keys, "asked").rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy("part").orderBy(*[F.desc(c) for c in (*keys, "asked")]).rowsBetween(Window.unboundedPreceding, 0)
     parts = ranged.groupBy("part").agg(F.max(point).alias("last"), F.min(point).alias("first"))
-    along = Window.orderBy("part")  # one row per range
+    before = lambda part: Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)  # one row per range
     carried = parts.select(
         "part",
-        F.last("last", True).over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.first("first", True).over(along.rowsBetween(1, Window.unboundedFollowing)).alias("after"),
+        F.last("last", True).over(before(F.col("part"))).alias("before"),
+        F.last("first", True).over(before(F.desc("part"))).alias("after"),
     )
     around = ranged.select(
         *keys, "asked", "part",
-        F.last(point, True).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("below"),
-        F.first(point, True).over(order.rowsBetween(0, Window.unboundedFollowing)).alias("above"),
+        F.last(point, True).over(up).alias("below"),
+        F.last(point, True).over(down).alias("above"),
     ).where("asked = 1").join(carried, "part")
     sides = F.array(F.coalesce("below", "before"), F.coalesce("above", "after"))
     same = lambda p: F.struct(*[p[c] for c in by]) == F.struct(*by)
