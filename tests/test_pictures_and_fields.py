@@ -97,3 +97,13 @@ def test_dependencies_of_made_up_rows(spark):
         got = {(tuple(r.determinants), r.dependent): r.exceptions for r in dependencies.field_dependencies(df, df.columns, percent).collect()}
         assert got == slow_dependencies(df.collect(), df.columns, percent)
     assert dependencies.field_dependencies(df.limit(0), df.columns).count() == 0
+
+
+@pytest.mark.parametrize("largest_group", [0, 10, 25, 1000])
+def test_dependencies_do_not_depend_on_how_rows_are_dealt(spark, largest_group):
+    rng = random.Random(2)
+    rows = [(f"p{k // 2}", f"f{k // 2 % 40}", rng.choice(["x", "y", None]), str(k % 9)) for k in range(90)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string")
+    for percent in (1.0, 30.0):
+        found = dependencies.field_dependencies(df, df.columns, percent, largest_group).collect()
+        assert {(tuple(r.determinants), r.dependent): r.exceptions for r in found} == slow_dependencies(df.collect(), df.columns, percent)
