@@ -65,6 +65,32 @@ def test_landed_pictures_group_like_comparing_all(spark):
     assert got == slow_groups(jobs.scan_images(spark, root).collect())
 
 
+def test_close_pairs_link_like_comparing_all():
+    rng = np.random.default_rng(5)
+    centres = rng.integers(90, 160, (300, 64))  # made-up brightness: many unlike looks and a few crowds
+    steps = np.concatenate([centres, *(centres[k] + rng.integers(0, spread, (150, 64)) for k, spread in enumerate((2, 4, 5, 7)))]).astype(np.int16)
+    home = rng.random(len(steps)) < 0.7
+    made = [(a, b) for some, own in pictures.close_pairs(steps, home, 4) for a, b in zip(some.tolist(), own.tolist())]
+    close = np.abs(steps[:, None] - steps[None]).max(axis=2) <= 4
+    assert all(close[a, b] and home[b] for a, b in made)
+
+    def labels(pairs):
+        label = np.arange(len(steps))
+        for a, b in pairs:
+            if label[a] != label[b]:
+                label[label == max(label[a], label[b])] = min(label[a], label[b])
+        return label.tolist()
+
+    assert labels(made) == labels(np.argwhere(close & home[None]).tolist())
+
+
+def test_unlike_pictures_are_not_compared(spark):
+    rng = np.random.default_rng(6)
+    rows = [("a", f"p{k}", 8, 8, 1, rng.normal(127, 12, 64).astype(np.uint8).tobytes()) for k in range(3000)]
+    looks = pictures._looks(spark.createDataFrame(rows, PICTURE))
+    assert pictures._candidates(looks, 4).count() == 0
+
+
 def slow_dependencies(rows, fields, percent=1.0):
     rows = list({tuple(r[f] for f in fields) for r in rows})
     found = {}
