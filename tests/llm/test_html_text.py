@@ -95,3 +95,22 @@ def test_the_size_of_a_host_does_not_matter(spark, monkeypatch, prose):
     assert whole == {k: prose(k, 30) for k in range(300)}
     monkeypatch.setattr(H, "_PART_BYTES", 8_000)
     assert host_pages(spark, pages) == whole
+
+
+def test_runs_near_half_of_a_large_host_are_judged_over_all_its_pages(spark, monkeypatch, prose):
+    monkeypatch.setattr(H, "_PART_BYTES", 8_000)
+    more, fewer = (" ".join(f"{name}{k}" for k in range(10)) for name in ("more", "fewer"))
+    bodies = [prose(k, 30) for k in range(400)]
+    pages = [f"<p>{body}</p>" + f"<p>{more}</p>" * (k % 2 == 0) + f"<p>{fewer}</p>" * (k % 2 == 1 and k > 1) for k, body in enumerate(bodies)]
+    pages += [pages[1]] * 300  # copies count once, wherever they lie
+    want = [body + f"\n{fewer}" * (k % 2 == 1 and k > 1) for k, body in enumerate(bodies)]
+    assert host_pages(spark, pages) == dict(enumerate(want + [bodies[1]] * 300))
+
+
+def test_texts_move_once(spark):
+    menu = " ".join(f"item{k}" for k in range(10))
+    rows = [(k, "http://h.example/", f"<p>{menu}</p><p>text{k}</p>") for k in range(6)]
+    texts = H.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert {r.text for r in texts.collect()} == {f"text{k}" for k in range(6)}
+    plan = texts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FlatMapCoGroupsInArrow") == 2 and plan.count("ReusedExchange") == 2

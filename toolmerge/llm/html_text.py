@@ -7,21 +7,24 @@ that neighbours in that order show the long runs of tokens that distinct pages
 repeat.  A run on most pages of the host is boilerplate and goes; the
 unique runs stay.  Passages that some articles share, such as quotations, stay too.
 
-A large host is divided into random parts of bounded size.  What stands on most
-pages of the host stands on most pages of every part, so the size of a host does not matter.
+A large host is divided into parts of bounded size.  What stands on most pages of the host stands on
+most pages of at least one part, so the parts only propose runs.  Each proposed run is then counted over
+all pages of the host, and the size of a host does not matter.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from toolmerge.session import stored
@@ -56,6 +59,8 @@ _ENDS_ITEM = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"})
 _PARAGRAPH_SCOPE = {"td", "th", "caption", "button", "object", "table"}
 
 _PART_BYTES = 2 << 20
+#: In parts of very few pages any run would be common.
+_PART_PAGES = 64
 
 
 class _Page(HTMLParser):
@@ -178,25 +183,32 @@ def repeated_tokens(pages: list[np.ndarray], length: int, least_pages: int) -> l
     return np.split(np.cumsum(marks)[:-1] > 0, np.cumsum(sizes)[:-1]) if pages else []
 
 
-def unique_text(pages: list[list[str]], length: int, least_pages: int, least_share: float) -> list[str]:
-    """The blocks of each page of one host without the runs that most of its pages repeat.
-
-    Copies of a page count once.  A page that consists of such runs alone keeps them: they are its text.
-    """
+def common_runs(pages: list[tuple[str, ...]], length: int, least_pages: int) -> set[str]:
+    """Every run of ``length`` words that at least ``least_pages`` pages share, and perhaps some that overlap two of them."""
     vocabulary: dict[str, int] = {}
-    streams = [tuple(vocabulary.setdefault(w, len(vocabulary)) for block in page for w in block.split(" ")) for page in pages]
-    distinct = list(dict.fromkeys(streams))
-    needed = max(least_pages, math.ceil(least_share * len(distinct)))
-    repeated = dict(zip(distinct, repeated_tokens([np.array(s, np.int64) for s in distinct], length, needed)))
-    texts = []
-    for page, stream in zip(pages, streams):
-        if not repeated[stream].any() or repeated[stream].all():
-            texts.append("\n".join(page))
-            continue
-        flags = iter(repeated[stream].tolist())
-        kept = [" ".join([w for w in block.split(" ") if not next(flags)]) for block in page]
-        texts.append("\n".join(k for k in kept if k))
-    return texts
+    streams = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words], np.int64) for words in pages]
+    runs = set()
+    for words, repeated in zip(pages, repeated_tokens(streams, length, least_pages)):
+        if repeated.any():
+            before = np.concatenate([[0], np.cumsum(repeated)])
+            runs.update(" ".join(words[k : k + length]) for k in np.flatnonzero(before[length:] - before[:-length] == length))
+    return runs
+
+
+def run_starts(words: Sequence[str], runs: set[str], first_words: set[str], length: int) -> list[int]:
+    """Where one of ``runs``, which begin with ``first_words``, starts."""
+    return [k for k, word in enumerate(words) if word in first_words and " ".join(words[k : k + length]) in runs]
+
+
+def without_runs(text: str, runs: set[str], first_words: set[str], length: int) -> str:
+    """The text without ``runs``.  One that consists of such runs alone keeps them: they are its text."""
+    words = text.split()
+    covered = {k for start in run_starts(words, runs, first_words, length) for k in range(start, start + length)}
+    if not covered or len(covered) == len(words):
+        return text
+    at = count()
+    kept = [" ".join([w for w in block.split(" ") if next(at) not in covered]) for block in text.split("\n")]
+    return "\n".join(k for k in kept if k)
 
 
 def extract_text(pages: DataFrame, length: int = 8, least_pages: int = 5, least_share: float = 0.5) -> DataFrame:
@@ -204,27 +216,90 @@ def extract_text(pages: DataFrame, length: int = 8, least_pages: int = 5, least_
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by line feeds.  Runs of ``length`` words or more go if at least
-    ``least_pages`` different pages of the host, and ``least_share`` of all, have them.
+    ``least_pages`` different pages of the host, and ``least_share`` of all, have them; copies of a page count once.
     A page without main text, or with NULL html, gets an empty text; pages without an url form one host.
+    A partition of ``pages`` must give its rows in the same order if its task is repeated, as files do.
     """
+    key = pages.schema["page_id"].dataType.simpleString()
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The first copy of a text in each task goes to the part that its words name, and counts there.
+        # Further copies are dealt over the other parts, so that many copies do not meet in one.
+        copies: Counter[bytes] = Counter()
         for batch in batches:
-            found = ["\n".join(page_blocks(html.as_py())[1]) for html in batch.column("html")]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], ["page_id", "url", "text"])
+            texts, places, counted = [], [], []
+            for name, html in zip(batch.column("host").to_pylist(), batch.column("html")):
+                text = "\n".join(page_blocks(html.as_py())[1])
+                digest = hashlib.blake2b((name + "\n" + " ".join(text.split())).encode(), digest_size=16).digest()
+                texts.append(text)
+                places.append(int.from_bytes(digest[:7], "little") + copies[digest])
+                counted.append(not copies[digest])
+                copies[digest] += 1
+            added = [pa.array(texts, pa.string()), pa.array(places, pa.int64()), pa.array(counted, pa.bool_())]
+            same = [batch.column(name) for name in ("page_id", "url", "host")]
+            yield pa.RecordBatch.from_arrays(same + added, ["page_id", "url", "host", "text", "place", "counted"])
 
-    key = pages.schema["page_id"].dataType.simpleString()
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     # Only hosts of more than one part are listed: a short table, so the texts move once, to their host.
-    parts = F.ceil(F.sum(F.octet_length("html")) / F.lit(_PART_BYTES)).alias("parts")
+    parts = F.least(F.ceil(F.sum(F.octet_length("html")) / F.lit(_PART_BYTES)), F.ceil(F.count("*") / F.lit(_PART_PAGES))).cast("int").alias("parts")
     large = stored(pages.groupBy(host.alias("host")).agg(parts).where("parts > 1"), "large-hosts")
-    read = pages.select("page_id", "url", "html").mapInArrow(parse, f"page_id {key}, url string, text string").withColumn("host", host)
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))).alias("part")
-    parted = read.join(large, "host", "left").select("page_id", "url", "text", "host", part)
-
-    def unique_runs(table: pa.Table) -> pa.Table:
-        blocks = [text.split("\n") if text else [] for text in table["text"].to_pylist()]
-        texts = unique_text(blocks, length, least_pages, least_share)
-        return pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(texts, pa.string())})
-
-    return parted.groupBy("host", "part").applyInArrow(unique_runs, f"page_id {key}, url string, text string")
+    read = pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(
+        parse, f"page_id {key}, url string, host string, text string, place bigint, counted boolean"
+    )
+    whole = F.coalesce("parts", F.lit(1))
+    parted = read.join(large, "host", "left").select(
+        "page_id", "url", "host", "text", "counted", whole.alias("parts"), F.pmod("place", whole).cast("int").alias("part")
+    )
+    # All three steps below group the same rows by the same keys, so Spark moves the texts once for all of them.
+    texts = parted.groupBy("host", "part")
+
+    def different_pages(table: pa.Table) -> list[tuple[str, ...]]:
+        return list(dict.fromkeys(tuple(text.split()) for text in table.filter(table["counted"])["text"].to_pylist()))
+
+    def propose(table: pa.Table) -> pa.Table:
+        found, parts = different_pages(table), table["parts"][0].as_py()
+        # A run with the least share of a host's pages has it in some part, but perhaps not the least number.
+        needed = max(least_pages if parts == 1 else 1, math.ceil(least_share * len(found) - 1e-6))
+        runs = common_runs(found, length, needed)
+        same = table.select(["host", "parts"]).slice(0, 1)
+        return same.append_column("pages", pa.array([len(found)], pa.int64())).append_column("runs", pa.array([list(runs)], pa.list_(pa.string())))
+
+    def named(table: pa.Table) -> tuple[set[str], set[str]]:
+        runs = set(table["runs"][0].as_py()) if table.num_rows else set()
+        return runs, {run.split(" ", 1)[0] for run in runs}
+
+    def count_pages(table: pa.Table, proposed: pa.Table) -> pa.Table:
+        holders: Counter[str] = Counter()
+        runs, first_words = named(proposed)
+        for words in different_pages(table) if runs and table.num_rows else []:
+            holders.update({" ".join(words[k : k + length]) for k in run_starts(words, runs, first_words, length)})
+        same = proposed.select(["host", "parts", "pages"]).take(pa.array([0] * len(holders), pa.int64()))
+        return same.append_column("run", pa.array(list(holders), pa.string())).append_column("holders", pa.array(list(holders.values()), pa.int64()))
+
+    def clean(table: pa.Table, common: pa.Table) -> pa.Table:
+        runs, first_words = named(common)
+        found = table.select(["page_id", "url", "text"])
+        if not runs:
+            return found
+        return found.set_column(2, "text", pa.array([without_runs(text, runs, first_words, length) for text in found["text"].to_pylist()], pa.string()))
+
+    def for_each_part(hosts: DataFrame) -> GroupedData:
+        return hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).groupBy("host", "part")
+
+    proposed = (
+        texts.applyInArrow(propose, "host string, parts int, pages bigint, runs array<string>")
+        .groupBy("host", "parts")
+        .agg(F.sum("pages").alias("pages"), F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
+        .where(F.size("runs") > 0)
+    )
+    needed = F.greatest(F.lit(least_pages), F.ceil(F.lit(least_share) * F.col("pages")))
+    common = (
+        texts.cogroup(for_each_part(proposed))
+        .applyInArrow(count_pages, "host string, parts int, pages bigint, run string, holders bigint")
+        .groupBy("host", "parts", "pages", "run")
+        .agg(F.sum("holders").alias("holders"))
+        .where(F.col("holders") >= needed)
+        .groupBy("host", "parts")
+        .agg(F.collect_list("run").alias("runs"))
+    )
+    return texts.cogroup(for_each_part(common)).applyInArrow(clean, f"page_id {key}, url string, text string")
